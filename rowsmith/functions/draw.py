@@ -35,8 +35,9 @@ def draw(seed: ColumnOrValue, rid: Column, *tags: ColumnOrValue) -> Column:
 
 
 def uniform_int(h: Column, n: ColumnOrValue) -> Column:
-    """Integer in [0, n) from a draw; n must be positive."""
-    return F.pmod(h, as_column(n).cast("bigint"))
+    """Integer in [0, n) from a draw; null when n is not positive."""
+    size = as_column(n).cast("bigint")
+    return F.when(size > 0, F.pmod(h, size))
 
 
 def unit_double(h: Column) -> Column:

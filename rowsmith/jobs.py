@@ -19,8 +19,10 @@ from rowsmith.operators import latest as LT
 from rowsmith.operators import profiles as PR
 from rowsmith.operators import relations as RL
 from rowsmith.operators import violations as VI
-from rowsmith.operators.indexing import expand_ranges, hash_dense_index
-from rowsmith.session import fresh_folder, sized_broadcast
+from rowsmith.operators.indexing import expand_ranges
+from rowsmith.plans import catalog as CA
+from rowsmith.plans import generate as GE
+from rowsmith.session import cut_lineage, fresh_folder, sized_broadcast
 from rowsmith.sources import lists as LS
 from rowsmith.sources import settings as ST
 from rowsmith.sources import spec as SP
@@ -384,3 +386,32 @@ def inject_range_violations_job(spark: SparkSession, folder: str, seed: int = DE
     """key_id declared in [1, 3]; quota rows get 0 or 4."""
     marked, _ = _quota(spark, folder)
     return VI.inject_range_violations(marked, "key_id", 1, 3, seed)
+
+
+# --- Catalog of sheets and generation ------------------------------------------------------------
+
+def _valid_spec(spark: SparkSession, folder: str) -> DataFrame:
+    spec = cut_lineage(SP.spec_load(read_table(spark, folder, "spec_columns")))
+    return SP.valid_spec(spec, SP.spec_validate(spec))
+
+
+def table_order_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Tables of each valid sheet with their dependency level and parents."""
+    return CA.table_order(_valid_spec(spark, folder))
+
+
+def fk_relationships_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Foreign-key relationships of each valid sheet, composite keys kept together."""
+    return CA.fk_relationships(_valid_spec(spark, folder)).select(
+        "sheet_id", "table_name", "parent_table", "group_no", "child_columns", "parent_columns", "in_key")
+
+
+def key_space_sizes_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Domain size of every key digit of every valid table."""
+    return CA.key_space_sizes(_valid_spec(spark, folder), LS.lov_load(read_table(spark, folder, "lov_lines")))
+
+
+def generate_database_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Generate every valid run's tables, write them as delimited folders, report row counts."""
+    return GE.generate_database(spark, read_table(spark, folder, "spec_columns"), read_table(spark, folder, "lov_lines"),
+                                read_table(spark, folder, "run_settings"), fresh_folder(spark, "generate_database"))

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowsmith.session import cut_lineage
+
 # Guard against a graph whose chains never end; sheets hold a few tables each.
 MAX_STEPS = 256
 
@@ -24,11 +26,10 @@ def reachable(edges: DataFrame, group: str, src: str, dst: str) -> DataFrame:
                                           & (F.col(f"p.{dst}") == F.col(f"e.{src}")))
                 .select(F.col(f"p.{group}").alias(group), F.col(f"p.{src}").alias(src), F.col(f"e.{dst}").alias(dst))
                 .distinct())
-        new = step.join(closure, [group, src, dst], "left_anti").cache()
+        new = cut_lineage(step.join(closure, [group, src, dst], "left_anti"))
         if new.isEmpty():
-            new.unpersist()
             break
-        closure = closure.unionByName(new).cache()
+        closure = cut_lineage(closure.unionByName(new))
         frontier = new
     return closure
 
@@ -51,7 +52,8 @@ def longest_path_levels(nodes: DataFrame, edges: DataFrame, group: str, node: st
                                              & (F.col("f._end") == F.col(f"e.{node}")))
                     .select(F.col(f"f.{group}").alias(group), F.col(f"f.{node}").alias(node),
                             F.col(f"e.{parent}").alias("_end"))
-                    .distinct().cache())
+                    .distinct())
+        frontier = cut_lineage(frontier)
         if frontier.isEmpty():
             break
         k += 1

@@ -1,9 +1,10 @@
 """Dense row numbering and range expansion without a single-partition step.
 
 ``dense_index`` numbers rows 0, 1, 2... in a total order.  It range-partitions
-the rows on the order, numbers each range with a window local to that range,
-and adds the sizes of the earlier ranges, so only one small row per range
-passes through one task.  ``expand_ranges`` turns (start, count) rows into one
+the rows on the order, writes them with their range number to the shared
+checkpoint folder, numbers each range with a window local to that range, and
+adds the sizes of the earlier ranges, so only one small row per range passes
+through one task.  ``expand_ranges`` turns (start, count) rows into one
 row per position, cutting large counts into chunks that are spread over tasks
 before they are expanded, so one very large group never lands on one task.
 """
@@ -15,6 +16,8 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rowsmith.session import cut_lineage
+
 # Positions produced by one task when a large count is expanded.
 EXPAND_CHUNK = 1_000_000
 
@@ -36,9 +39,11 @@ def dense_index(df: DataFrame, order: Sequence[Column | str], out: str = "rid",
     n = _bucket_count(df, buckets)
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     w = F.lit(1).cast("bigint") if weight is None else (F.col(weight) if isinstance(weight, str) else weight).cast("bigint")
-    ranged = (df.repartitionByRange(n, *order_cols)
-              .withColumn("_ix_bucket", F.spark_partition_id())
-              .withColumn("_ix_weight", w))
+    # Range bounds come from a sample that depends on the order rows arrive in,
+    # so the bucket of every row is written once and both uses below read it.
+    ranged = cut_lineage(df.repartitionByRange(n, *order_cols)
+                         .withColumn("_ix_bucket", F.spark_partition_id())
+                         .withColumn("_ix_weight", w))
     sizes = ranged.groupBy("_ix_bucket").agg(F.sum("_ix_weight").alias("_ix_size"))
     before = Window.orderBy("_ix_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_ix_bucket", F.coalesce(F.sum("_ix_size").over(before), F.lit(0)).alias("_ix_offset"))
@@ -58,10 +63,13 @@ def group_dense_index(df: DataFrame, group: Sequence[str], order: Sequence[Colum
     """
     order_all = [F.col(g) for g in group] + [F.col(c) if isinstance(c, str) else c for c in order]
     indexed = dense_index(df, order_all, "_gx_global", weight=weight, buckets=buckets)
-    starts = indexed.groupBy(*group).agg(F.min("_gx_global").alias("_gx_start"))
-    return (indexed.join(starts, [indexed[g].eqNullSafe(starts[g]) for g in group])
-            .select(indexed["*"], (F.col("_gx_global") - F.col("_gx_start")).alias(out))
-            .drop("_gx_global"))
+    keys = [f"_gx_key{i}" for i in range(len(group))]
+    starts = indexed.groupBy(*[F.col(g).alias(k) for g, k in zip(group, keys)]) \
+        .agg(F.min("_gx_global").alias("_gx_start"))
+    cond = [F.col(g).eqNullSafe(F.col(k)) for g, k in zip(group, keys)]
+    return (indexed.join(starts, cond)
+            .withColumn(out, F.col("_gx_global") - F.col("_gx_start"))
+            .drop("_gx_global", "_gx_start", *keys))
 
 
 def expand_ranges(df: DataFrame, start: Column | str, count: Column | str, out: str,

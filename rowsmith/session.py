@@ -73,6 +73,13 @@ def sized_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFram
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder (reliable checkpoint)."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write ``df`` as Parquet into the shared checkpoint folder and read it back.
+
+    The result is a plain scan of the written rows: later plans neither
+    recompute nor re-analyse what produced it, and a lost executor does not
+    send Spark back to the inputs.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/rowsmith-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
