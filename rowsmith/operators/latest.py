@@ -13,6 +13,31 @@ from typing import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Reference SQL (DuckDB) for the current row per employee key.
+EMPLOYEES_LATEST_SQL = """
+SELECT emp_id, key_id, gender, join_date, dept_id, manager_emp_id, salary, email, status, notes, loaded_at
+FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY emp_id, key_id
+    ORDER BY loaded_at DESC NULLS LAST, gender DESC NULLS LAST, join_date DESC NULLS LAST, dept_id DESC NULLS LAST,
+             manager_emp_id DESC NULLS LAST, salary DESC NULLS LAST, email DESC NULLS LAST, status DESC NULLS LAST,
+             notes DESC NULLS LAST) AS rn
+  FROM employees)
+WHERE rn = 1
+"""
+
+# Reference SQL (DuckDB) for the current row per department.
+DEPARTMENTS_LATEST_SQL = """
+SELECT dept_id, dept_name, cost_center, opened_on, budget, updated_at
+FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY dept_id
+    ORDER BY updated_at DESC NULLS LAST, dept_name DESC NULLS LAST, cost_center DESC NULLS LAST,
+             opened_on DESC NULLS LAST, budget DESC NULLS LAST) AS rn
+  FROM departments)
+WHERE rn = 1
+"""
+
 
 def latest_rows(df: DataFrame, key: Sequence[str], time_col: str) -> DataFrame:
     """One row per ``key``: the greatest by ``time_col``, ties broken by the other columns."""

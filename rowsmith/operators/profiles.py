@@ -12,6 +12,47 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 
+# Reference SQL (DuckDB): employee rows per missing department or manager id.
+ORPHAN_SUMMARY_SQL = """
+SELECT 'dept' AS kind, CAST(dept_id AS BIGINT) AS missing_id, count(*) AS rows
+FROM employees
+WHERE dept_id IS NOT NULL AND dept_id NOT IN (SELECT dept_id FROM departments WHERE dept_id IS NOT NULL)
+GROUP BY dept_id
+UNION ALL
+SELECT 'manager' AS kind, manager_emp_id AS missing_id, count(*) AS rows
+FROM employees
+WHERE manager_emp_id IS NOT NULL AND manager_emp_id NOT IN (SELECT emp_id FROM employees)
+GROUP BY manager_emp_id
+"""
+
+# Reference SQL (DuckDB): employee keys held by several rows and their distinct versions.
+PK_DUPLICATE_REPORT_SQL = """
+SELECT emp_id, key_id, CAST(sum(copies) AS BIGINT) AS rows, count(*) AS versions
+FROM (SELECT emp_id, key_id, gender, join_date, dept_id, manager_emp_id, salary, email, status, notes, loaded_at,
+             count(*) AS copies
+      FROM employees GROUP BY ALL)
+GROUP BY emp_id, key_id
+HAVING sum(copies) >= 2
+"""
+
+# Reference SQL (DuckDB): employee rows and distinct employees per department, top ten.
+DEPT_HEADCOUNT_TOPK_SQL = """
+WITH latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY emp_id, key_id
+      ORDER BY loaded_at DESC NULLS LAST, gender DESC NULLS LAST, join_date DESC NULLS LAST, dept_id DESC NULLS LAST,
+               manager_emp_id DESC NULLS LAST, salary DESC NULLS LAST, email DESC NULLS LAST,
+               status DESC NULLS LAST, notes DESC NULLS LAST) AS rn
+    FROM employees) WHERE rn = 1),
+counts AS (
+  SELECT dept_id, count(DISTINCT emp_id) AS employees FROM latest WHERE dept_id IS NOT NULL GROUP BY dept_id)
+SELECT CAST(row_number() OVER (ORDER BY employees DESC, dept_id) AS INTEGER) AS rank, dept_id, employees
+FROM counts
+ORDER BY employees DESC, dept_id
+LIMIT 10
+"""
+
 # Characters that make a string blank when it holds nothing else.
 BLANK_PATTERN = r"^[ \t\r\n]*$"
 # log2 of the number of buckets of the distinct-count sketch.
