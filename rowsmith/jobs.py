@@ -21,8 +21,10 @@ from rowsmith.operators import relations as RL
 from rowsmith.operators import violations as VI
 from rowsmith.operators.indexing import expand_ranges
 from rowsmith.plans import catalog as CA
+from rowsmith.plans import exports as EX
 from rowsmith.plans import generate as GE
 from rowsmith.session import cut_lineage, fresh_folder, sized_broadcast
+from rowsmith.sources import delimited as DL
 from rowsmith.sources import lists as LS
 from rowsmith.sources import settings as ST
 from rowsmith.sources import spec as SP
@@ -415,3 +417,53 @@ def generate_database_job(spark: SparkSession, folder: str) -> DataFrame:
     """Generate every valid run's tables, write them as delimited folders, report row counts."""
     return GE.generate_database(spark, read_table(spark, folder, "spec_columns"), read_table(spark, folder, "lov_lines"),
                                 read_table(spark, folder, "run_settings"), fresh_folder(spark, "generate_database"))
+
+
+def pk_sequence_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Domain 1 .. n of every plain numeric key column of valid sheets."""
+    return CA.pk_sequence(_valid_spec(spark, folder))
+
+
+def pk_string_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Domain <column>_1 .. <column>_n of every plain string key column of valid sheets."""
+    return CA.pk_string(_valid_spec(spark, folder))
+
+
+def pk_range_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Domain start .. end - 1 of every ranged integer key column of valid sheets."""
+    return CA.pk_range(_valid_spec(spark, folder))
+
+
+def pk_lov_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct tokens of every list key column of valid sheets."""
+    return CA.pk_lov(_valid_spec(spark, folder), LS.lov_load(read_table(spark, folder, "lov_lines")))
+
+
+def pk_temporal_job(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED, anchor: str = ANCHOR) -> DataFrame:
+    """Distinct date and timestamp key values of valid sheets, one per slot."""
+    return CA.pk_temporal(_valid_spec(spark, folder), LS.lov_load(read_table(spark, folder, "lov_lines")),
+                          F.lit(anchor).cast("timestamp_ntz"), F.lit(seed))
+
+
+def gen_default_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every default of every sheet, checked against its column's type."""
+    spec = SP.spec_load(read_table(spark, folder, "spec_columns")).filter(F.col("rule") == "default")
+    value = GE.default_text(F.col("default_value"), F.col("spark_type"), F.col("format"))
+    return spec.select("spec_row_id", "sheet_id", "spark_type", value.alias("value")) \
+        .withColumn("ok", F.col("value").isNotNull())
+
+
+def export_completeness_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run: tables its sheet defines against files it wrote and finished."""
+    runs = config_load_job(spark, folder)
+    spec = SP.spec_load(read_table(spark, folder, "spec_columns"))
+    return EX.export_completeness(runs, spec, read_table(spark, folder, "export_files"))
+
+
+def csv_sink_dialect_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Write employees as pipe-delimited text and read it back with the same dialect."""
+    emp = _employees(spark, folder)
+    dialect = DL.Dialect(delimiter="|", qualifier='"', escape="\\", encoding="UTF-8")
+    target = fresh_folder(spark, "csv_sink_dialect")
+    DL.write_delimited(emp, target, dialect)
+    return DL.read_delimited(spark, target, emp.schema, dialect)

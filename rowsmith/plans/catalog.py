@@ -15,6 +15,7 @@ from rowsmith.functions import parse as P
 from rowsmith.functions import values as V
 from rowsmith.functions.draw import draw, uniform_int
 from rowsmith.operators.graph import longest_path_levels
+from rowsmith.operators.indexing import expand_ranges
 from rowsmith.sources.lists import distinct_list
 from rowsmith.sources.spec import range_bounds
 
@@ -121,3 +122,56 @@ def temporal_slot_value(slot: Column, n: Column, is_date: bool, seed: Column, an
         return F.date_add(start, unit.cast("int")).cast("timestamp_ntz")
     start = F.timestamp_add("DAY", F.lit(-V.NEAR_DAYS_BEFORE), V.whole_second(anchor))
     return F.timestamp_add("SECOND", unit, start)
+
+
+def _key_lines(spec: DataFrame) -> DataFrame:
+    return spec.select("sheet_id", "table_name", "column_name", "spark_type", "rule", "is_pk", "unique_values",
+                       "range_start", "range_end", "format", "lov_name")
+
+
+def pk_sequence(spec: DataFrame) -> DataFrame:
+    """Values 1 .. unique_values of every plain numeric key column."""
+    lines = _key_lines(spec).filter((F.col("rule") == "key") & F.col("spark_type").isin(*P.NUMERIC_TYPES))
+    return expand_ranges(lines, F.lit(1), F.col("unique_values"), "value").select(
+        "sheet_id", "table_name", "column_name", F.col("value").cast("bigint"))
+
+
+def pk_string(spec: DataFrame) -> DataFrame:
+    """Values <column>_1 .. <column>_n of every plain string key column."""
+    lines = _key_lines(spec).filter((F.col("rule") == "key") & (F.col("spark_type") == "string"))
+    return expand_ranges(lines, F.lit(1), F.col("unique_values"), "k").select(
+        "sheet_id", "table_name", "column_name",
+        F.concat(F.col("column_name"), F.lit("_"), F.col("k").cast("string")).alias("value"))
+
+
+def pk_range(spec: DataFrame) -> DataFrame:
+    """Values start .. end - 1 of every ranged integer key column (end excluded)."""
+    lines = _key_lines(spec).filter(F.col("is_pk") & (F.col("rule") == "range")
+                                    & F.col("spark_type").isin(*P.INTEGRAL_TYPES))
+    lines = lines.withColumn("_lo", P.parse_integer(F.col("range_start"))).withColumn(
+        "_hi", P.parse_integer(F.col("range_end")))
+    return expand_ranges(lines, F.col("_lo"), F.col("_hi") - F.col("_lo"), "value").select(
+        "sheet_id", "table_name", "column_name", F.col("value").cast("bigint"))
+
+
+def pk_lov(spec: DataFrame, tokens: DataFrame) -> DataFrame:
+    """Distinct tokens of each list key column's list, numbered by first occurrence."""
+    lines = _key_lines(spec).filter(F.col("is_pk") & (F.col("rule") == "lov"))
+    dl = distinct_list(tokens).withColumnRenamed("list_name", "lov_name")
+    return lines.join(dl, ["sheet_id", "lov_name"]).select(
+        "sheet_id", "table_name", "column_name", "ordinal", F.col("token").alias("value"))
+
+
+def pk_temporal(spec: DataFrame, tokens: DataFrame, anchor: Column, seed: Column) -> DataFrame:
+    """Distinct date and timestamp key values, one per slot of the key's window or range."""
+    keys = own_key_sizes(spec.filter(F.col("spark_type").isin(*P.TEMPORAL_TYPES)
+                                     & F.col("rule").isin("range", "key")), tokens)
+    slots = expand_ranges(keys, F.lit(0), F.col("size"), "slot")
+    is_date = F.col("spark_type") == "date"
+    tags = [F.col("table_name"), F.col("column_name")]
+    ranged = F.when(is_date, F.date_add(F.col("lo_date"), F.col("slot").cast("int")).cast("timestamp_ntz")) \
+        .otherwise(F.timestamp_add("SECOND", F.col("slot"), V.whole_second(F.col("lo_ts"))))
+    plain = F.when(is_date, temporal_slot_value(F.col("slot"), F.col("size"), True, seed, anchor, tags)) \
+        .otherwise(temporal_slot_value(F.col("slot"), F.col("size"), False, seed, anchor, tags))
+    value = F.when(F.col("rule") == "range", ranged).otherwise(plain)
+    return slots.select("sheet_id", "table_name", "column_name", F.col("slot").cast("bigint"), value.alias("value"))
