@@ -28,7 +28,9 @@ from rowsmith.sources import delimited as DL
 from rowsmith.sources import lists as LS
 from rowsmith.sources import settings as ST
 from rowsmith.sources import spec as SP
+from rowsmith.sources import tables as TB
 from rowsmith.sources.tables import read_table
+from rowsmith.streaming import merges as SM
 
 DEFAULT_SEED = 42
 ANCHOR = "2024-01-01 00:00:00"
@@ -467,3 +469,47 @@ def csv_sink_dialect_job(spark: SparkSession, folder: str) -> DataFrame:
     target = fresh_folder(spark, "csv_sink_dialect")
     DL.write_delimited(emp, target, dialect)
     return DL.read_delimited(spark, target, emp.schema, dialect)
+
+
+# --- Streaming ------------------------------------------------------------------------------------
+
+def _stream_folders(spark: SparkSession, name: str) -> tuple[str, str]:
+    base = fresh_folder(spark, name)
+    return f"{base}/table", f"{base}/checkpoint"
+
+
+def stream_employees_latest_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Current row per employee key, kept up to date from a stream of loads."""
+    path = TB.table_path(folder, "employees")
+    schema = _employees(spark, folder).schema
+    target, ckpt = _stream_folders(spark, "stream_employees_latest")
+    SM.merge_latest(SM.file_stream(spark, path, schema), ["emp_id", "key_id"], "loaded_at", target, ckpt)
+    return SM.read_latest(spark, target, ["emp_id", "key_id"], "loaded_at", EMPLOYEE_COLUMNS)
+
+
+def stream_fk_validate_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Employee rows streamed in, routed to a valid table or to quarantine by their department key."""
+    path = TB.table_path(folder, "employees")
+    schema = _employees(spark, folder).schema
+    target, ckpt = _stream_folders(spark, "stream_fk_validate")
+    SM.route_by_reference(SM.file_stream(spark, path, schema), "dept_id", _departments(spark, folder), "dept_id",
+                          target, ckpt)
+    return spark.read.parquet(target).select(*EMPLOYEE_COLUMNS, "verdict")
+
+
+def stream_run_status_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Current status of every run from a stream of submissions."""
+    path = TB.table_path(folder, "run_settings")
+    schema = read_table(spark, folder, "run_settings").schema
+    target, ckpt = _stream_folders(spark, "stream_run_status")
+    SM.keep_aggregate(SM.run_status_stream(SM.file_stream(spark, path, schema)), target, ckpt)
+    return SM.read_newest(spark, target)
+
+
+def stream_dept_headcount_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and distinct employees per department from a stream of employee loads."""
+    path = TB.table_path(folder, "employees")
+    schema = _employees(spark, folder).schema
+    target, ckpt = _stream_folders(spark, "stream_dept_headcount")
+    SM.keep_aggregate(SM.headcount_pairs_stream(SM.file_stream(spark, path, schema)), target, ckpt)
+    return SM.headcount_from_pairs(SM.read_newest(spark, target))
