@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from rowsmith.functions import values as V
 from rowsmith.functions.draw import draw
+from rowsmith.operators import hierarchy as HI
 from rowsmith.operators import keys as K
 from rowsmith.operators import latest as LT
 from rowsmith.operators import profiles as PR
@@ -513,3 +514,8 @@ def stream_dept_headcount_job(spark: SparkSession, folder: str) -> DataFrame:
     target, ckpt = _stream_folders(spark, "stream_dept_headcount")
     SM.keep_aggregate(SM.headcount_pairs_stream(SM.file_stream(spark, path, schema)), target, ckpt)
     return SM.headcount_from_pairs(SM.read_newest(spark, target))
+
+
+def manager_chain_check_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each employee's chain of managers: ok with its depth, dangling or circular."""
+    return HI.chain_status(HI.managers_of(LT.employees_latest(_employees(spark, folder))))

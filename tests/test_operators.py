@@ -98,3 +98,25 @@ def test_lov_load_keeps_spaces_and_repeats(spark):
     lines = spark.createDataFrame(rows, "lov_line_id bigint, sheet_id bigint, list_name string, line_no int, line string")
     got = sorted((r["sheet_id"], r["list_name"], r["ordinal"], r["token"]) for r in lov_load(lines).collect())
     assert got == [(1, "g", 0, " M"), (1, "g", 1, "F"), (1, "g", 2, "M"), (1, "g", 3, "X ")]
+
+
+def _walk(parents, start):
+    seen, node, steps = {start}, start, 0
+    while True:
+        nxt = parents[node]
+        if nxt is None:
+            return "ok", steps
+        if nxt not in parents:
+            return "dangling", None
+        if nxt in seen:
+            return "cycle", None
+        seen.add(nxt)
+        node, steps = nxt, steps + 1
+
+
+def test_chain_status_matches_walking(spark):
+    from rowsmith.operators.hierarchy import chain_status
+    parents = {1: None, 2: 1, 3: 2, 4: 3, 5: 99, 6: 5, 7: 8, 8: 9, 9: 7, 10: 7, 11: 11, 12: 4}
+    df = spark.createDataFrame(list(parents.items()), "emp_id bigint, manager_id bigint")
+    got = {r["emp_id"]: (r["status"], r["depth"]) for r in chain_status(df).collect()}
+    assert got == {k: _walk(parents, k) for k in parents}
