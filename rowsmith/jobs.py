@@ -519,3 +519,13 @@ def stream_dept_headcount_job(spark: SparkSession, folder: str) -> DataFrame:
 def manager_chain_check_job(spark: SparkSession, folder: str) -> DataFrame:
     """Each employee's chain of managers: ok with its depth, dangling or circular."""
     return HI.chain_status(HI.managers_of(LT.employees_latest(_employees(spark, folder))))
+
+
+def external_parents_job(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED, rows: int = 400) -> DataFrame:
+    """Generate only the Employee child against the existing departments table and write it."""
+    child = GE.generate_child_of_existing(spark, _departments(spark, folder), "dept_id", gender_list(spark, folder),
+                                          seed, rows)
+    target = fresh_folder(spark, "external_parents")
+    dialect = DL.Dialect(delimiter=",", qualifier='"', escape="\\", encoding="UTF-8")
+    DL.write_delimited(child, target, dialect)
+    return DL.read_delimited(spark, target, child.schema, dialect)

@@ -34,6 +34,7 @@ from rowsmith.functions import values as V
 from rowsmith.functions.draw import draw, uniform_int
 from rowsmith.operators.indexing import dense_index, expand_ranges, group_dense_index
 from rowsmith.operators.keys import MAX_KEY_SPACE, pick_ordinals
+from rowsmith.operators.relations import parent_key_index
 from rowsmith.plans import catalog as C
 from rowsmith.session import cut_lineage, sized_broadcast
 from rowsmith.sources.lists import distinct_list, lov_load
@@ -439,3 +440,38 @@ def generate_database(spark: SparkSession, spec_columns: DataFrame, lov_lines: D
     desc, generated = generate_all(spark, inputs, folder)
     write_tables(spark, desc, generated, inputs.runs, folder)
     return generation_report(desc, inputs.runs)
+
+
+def generate_child_of_existing(spark: SparkSession, parent: DataFrame, parent_col: str, tokens: DataFrame,
+                               seed: int, rows: int, fk_col: str = "deptid") -> DataFrame:
+    """Generate the sample Employee child against a parent table that already exists.
+
+    Keys empid in [2000, 2020) and keyid in [100, 120) form a 20 x 20 key
+    space; min(rows, 400) distinct key pairs are picked; ``fk_col`` refers to
+    one of the parent's distinct non-null keys; Gender comes from the list
+    ``tokens`` (ordinal, token) and joindate from [2019-10-10, 2019-12-12).
+    The parent is only read.
+    """
+    emp_n, key_n = 20, 20
+    plan = spark.createDataFrame([("Employee", emp_n * key_n, rows)], "t string, K bigint, N bigint")
+    picked = pick_ordinals(plan, ["t"], "K", "N", F.lit(seed), ["Employee"])
+    base = picked.select("rid", (2000 + F.call_function("div", F.col("ordinal"), F.lit(key_n))).cast("int").alias("empid"),
+                         (100 + F.pmod(F.col("ordinal"), F.lit(key_n))).cast("int").alias("keyid"))
+    index = parent_key_index_for(parent, parent_col, fk_col)
+    parents = index.count()
+    n_tokens = tokens.count()
+    h_fk = draw(seed, F.col("rid"), "Employee", fk_col, "fk")
+    h_g = draw(seed, F.col("rid"), "Employee", "Gender", "value")
+    h_d = draw(seed, F.col("rid"), "Employee", "joindate", "value")
+    rows_df = base.select("rid", "empid", "keyid", uniform_int(h_fk, parents).alias("_pick"),
+                          uniform_int(h_g, n_tokens).cast("int").alias("ordinal"),
+                          V.gen_date_range(h_d, F.to_date(F.lit("10/10/2019"), "dd/MM/yyyy"),
+                                           F.to_date(F.lit("12/12/2019"), "dd/MM/yyyy")).alias("joindate"))
+    out = (rows_df.join(sized_broadcast(index.withColumnRenamed("idx", "_pick")), "_pick")
+           .join(sized_broadcast(tokens), "ordinal"))
+    return out.select(F.col(fk_col).cast("int"), "empid", "keyid", F.col("token").alias("Gender"), "joindate")
+
+
+def parent_key_index_for(parent: DataFrame, parent_col: str, child_col: str) -> DataFrame:
+    """Distinct non-null parent keys renamed for the child, densely indexed."""
+    return parent_key_index(parent, [parent_col], [child_col])

@@ -65,3 +65,16 @@ def test_generated_tables_keep_keys_and_references(spark, small, tmp_path):
         c_t = child.select("run_id", F.array(*[F.col("values")[i] for i in cpos]).alias("t"))
         p_t = parent.select("run_id", F.array(*[F.col("values")[i] for i in ppos]).alias("t"))
         assert c_t.join(p_t, ["run_id", "t"], "left_anti").count() == 0
+
+
+def test_external_parents_child(spark, small):
+    import datetime
+    child = jobs.external_parents_job(spark, small).collect()
+    assert len(child) == 400
+    assert len({(r["empid"], r["keyid"]) for r in child}) == 400
+    depts = {r["dept_id"] for r in read_table(spark, small, "departments").collect()}
+    tokens = {r["token"] for r in jobs.gender_list(spark, small).collect()}
+    assert all(r["deptid"] in depts and r["Gender"] in tokens for r in child)
+    assert all(datetime.date(2019, 10, 10) <= r["joindate"] <= datetime.date(2019, 12, 11) for r in child)
+    assert [f.name for f in jobs.external_parents_job(spark, small).schema] == ["deptid", "empid", "keyid", "Gender",
+                                                                                 "joindate"]
