@@ -83,7 +83,7 @@ class BacktrackingEncoder:
         self.edges: dict[tuple[str, int], list[tuple[str, float]]] = {}
         self.compatible_pairs = Remembered(lambda pair: self._compatible(*pair), entries=2_000_000)
         self.shorter = Remembered(self._shorter, longest=1_000)
-        self.pieces = Remembered(lambda piece: b"".join(map(self.id_bytes.__getitem__, self.tokens(piece))))
+        self.pieces = Remembered(self._encode_piece)
         self.map_text = TextMap(self._encode_stretch)
 
     def encode(self, text: str | None) -> bytes:
@@ -101,10 +101,13 @@ class BacktrackingEncoder:
 
     def _encode_stretch(self, stretch: str) -> bytes:
         if word := PLAIN_WORD.fullmatch(stretch):
-            spelled = [part.encode().decode("latin-1").translate(SPELLING) for part in word.groups()]
-        else:
-            spelled = [piece for piece, _ in self.splitter.pre_tokenize_str(stretch)]
-        return b"".join(map(self.pieces.__getitem__, spelled))
+            letters, marks = word.groups()
+            return self.pieces[letters] + self.pieces[marks] if marks else self.pieces[letters]
+        return b"".join(self.pieces[stretch[a:b]] for _, (a, b) in self.splitter.pre_tokenize_str(stretch))
+
+    def _encode_piece(self, piece: str) -> bytes:
+        spelled = piece.encode().decode("latin-1").translate(SPELLING)
+        return b"".join(map(self.id_bytes.__getitem__, self.tokens(spelled)))
 
     def tokens(self, piece: str) -> list[str]:
         """BPE tokens of one pre-token, written in the vocabulary's alphabet."""

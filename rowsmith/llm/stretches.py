@@ -16,8 +16,15 @@ WHITE_SPACE = "\t-\r \x85\xa0  -     　"
 # White space with the visible characters after it, or white space at the end of a text.
 STRETCH = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
 
-# A run of visible characters.
-WORD = re.compile(f"[^{WHITE_SPACE}]+")
+# A run of visible characters, and the control characters that only str.split() takes for white space.
+_WORD = re.compile(f"[^{WHITE_SPACE}]+")
+_SEPARATORS = re.compile("[\x1c-\x1f]")
+
+
+def words(text: str) -> list[str]:
+    """The runs of visible characters in ``text``."""
+    return _WORD.findall(text) if _SEPARATORS.search(text) else text.split()
+
 
 
 # The same white space, each character before a space.
@@ -41,12 +48,19 @@ class Remembered(dict):
         found = self.older.get(stretch)
         if found is None:
             found = self.work(stretch)
+        self.remember(stretch, found)
+        return found
+
+    def remember(self, stretch: str, found: object) -> None:
         if len(stretch) <= self.longest:
             if len(self) >= self.entries:
                 self.older = dict(self)
                 self.clear()
             self[stretch] = found
-        return found
+
+    def new(self, stretches: Iterable[str]) -> set[str]:
+        """Those of ``stretches`` whose result isn't held."""
+        return {s for s in stretches if s not in self and s not in self.older}
 
 
 class TextMap:

@@ -21,9 +21,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from rowsmith.llm.bpe import read_model
-from rowsmith.llm.stretches import WORD, Remembered
-from rowsmith.session import fresh_folder
+from rowsmith.llm.bpe import PLAIN_WORD, read_model
+from rowsmith.llm.stretches import Remembered, words
+from rowsmith.session import cut_lineage, fresh_folder
 from rowsmith.sources.tables import read_table
 
 MAX_BITS = 16
@@ -109,19 +109,41 @@ class TokenCodec:
 
 
 class WordEncoder:
-    """Ids of texts under a tokenizer that drops white space, each distinct word encoded once by the library."""
+    """Ids of texts under a tokenizer that drops white space and marks word ends; the library encodes each word once."""
 
     def __init__(self, model_json: str):
         self.library = Tokenizer.from_str(model_json)
         self.library.no_padding()
         self.library.no_truncation()
-        self.known = Remembered(self._encode)
+        self.ends = np.zeros(self.library.get_vocab_size(), bool)
+        for token, i in self.library.get_vocab().items():
+            self.ends[i] = token.endswith("</w>")
+        self.known = Remembered(self._encode, entries=600_000)
 
     def _encode(self, word: str) -> bytes:
         return np.array(self.library.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def encode(self, text: str | None) -> np.ndarray:
-        return np.frombuffer(b"".join(map(self.known.__getitem__, WORD.findall(text or ""))), "<u4")
+    def _learn(self, new: set[str]) -> None:
+        """Encode new plain words together: their letters and marks are words of their own to the tokenizer."""
+        split = {word: found.groups() for word in new if (found := PLAIN_WORD.fullmatch(word))}
+        parts = [p for p in self.known.new(p for pair in split.values() for p in pair) if p]
+        if parts:
+            ids = np.array(self.library.encode(" ".join(parts), add_special_tokens=False).ids, "<u4")
+            cuts = np.flatnonzero(self.ends[ids]) + 1
+            if len(cuts) == len(parts):  # else a letter was normalised into several words: encode one by one
+                data, at = ids.tobytes(), 0
+                for part, cut in zip(parts, (cuts * 4).tolist()):
+                    self.known.remember(part, data[at:cut])
+                    at = cut
+        for word, (letters, marks) in split.items():
+            if marks:
+                self.known.remember(word, self.known[letters] + self.known[marks])
+
+    def encode(self, text: str | None) -> bytes:
+        """Ids of ``text`` as little-endian unsigned 32-bit integers."""
+        found = words(text or "")
+        self._learn(self.known.new(found))
+        return b"".join(map(self.known.__getitem__, found))
 
 
 @lru_cache(maxsize=2)
@@ -130,20 +152,39 @@ def word_encoder(model_json: str) -> WordEncoder:
     return WordEncoder(model_json)
 
 
-def count_ids(docs: DataFrame, model_json: str, end_id: int) -> DataFrame:
-    """(id, n) over all documents, the end id once per document; each task sums its own rows first."""
+def encode_in_order(docs: DataFrame, model_json: str, end_id: int, parts: int) -> DataFrame:
+    """(part, place, doc_id, ids): parts follow the order of doc_id, and place is the number of ids before within one."""
+    end = np.array([end_id], "<u4").tobytes()
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, part, before = word_encoder(model_json), TaskContext.get().partitionId(), 0
+        for batch in batches:
+            ids = [encoder.encode(text.as_py()) + end for text in batch.column(1)]
+            ends = before + np.cumsum([len(i) // 4 for i in ids], dtype=np.int64)
+            places = np.concatenate([[before], ends[:-1]])[:len(ids)]
+            before = int(ends[-1]) if len(ids) else before
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([part] * len(ids), pa.int32()), pa.array(places, pa.int64()), batch.column(0),
+                 pa.array(ids, pa.binary())], ["part", "place", "doc_id", "ids"])
+
+    return (docs.select("doc_id", "text").repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id", "text")
+            .mapInArrow(encode, "part int, place bigint, doc_id bigint, ids binary"))
+
+
+def count_ids(encoded: DataFrame) -> DataFrame:
+    """(id, n) over all rows' ids; each task sums its own rows first."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_encoder(model_json)
-        total = np.zeros(encoder.library.get_vocab_size() + end_id + 1, np.int64)
+        total = np.zeros(0, np.int64)
         for batch in batches:
-            total[end_id] += batch.num_rows
-            for text in batch.column(0):
-                found = np.bincount(encoder.encode(text.as_py()))
+            for ids in batch.column(0):
+                found = np.bincount(np.frombuffer(ids.as_py(), "<u4"))
+                if len(found) > len(total):
+                    total = np.pad(total, (0, len(found) - len(total)))
                 total[:len(found)] += found
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), pa.array(total[used], pa.int64())], ["id", "n"])
 
-    return docs.select("text").mapInArrow(count, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n"))
+    return encoded.select("ids").mapInArrow(count, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n"))
 
 
 def write_token_files(docs: DataFrame, folder: str, model_json: str, end_id: int = END_OF_DOCUMENT,
@@ -155,9 +196,10 @@ def write_token_files(docs: DataFrame, folder: str, model_json: str, end_id: int
     texts.  Other columns are not stored.
     """
     spark = docs.sparkSession
-    docs = docs.select("doc_id", "text")
+    parts = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    encoded = cut_lineage(encode_in_order(docs, model_json, end_id, parts))
     # At most one row per id of the vocabulary reaches the driver.
-    counted = count_ids(docs, model_json, end_id).toArrow()
+    counted = count_ids(encoded).toArrow()
     ids, n = counted.column("id").to_numpy(), counted.column("n").to_numpy()
     counts = np.zeros(int(ids.max(initial=end_id)) + 1, np.int64)
     counts[ids] = n
@@ -166,38 +208,34 @@ def write_token_files(docs: DataFrame, folder: str, model_json: str, end_id: int
                      "bits": pa.array(lengths[lengths > 0].astype(np.int32))})
     spark.createDataFrame(book).coalesce(1).write.parquet(f"{folder}/codebook")
 
+    schema = pa.schema([("part", pa.int32()), ("ids_before", pa.int64()), ("n_ids", pa.int64()),
+                        ("doc_ids", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int64())),
+                        ("checkpoints", pa.binary()), ("payload", pa.binary())])
+
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, codec = word_encoder(model_json), TokenCodec(lengths)
-        part, before = TaskContext.get().partitionId(), 0
-        end = np.array([end_id], "<u4")
-        held: list[np.ndarray] = []
-        doc_ids: list[int] = []
+        codec = TokenCodec(lengths)
+        held, doc_ids, size, begin = [], [], 0, (0, 0)
 
         def block() -> pa.RecordBatch:
-            together = np.concatenate(held)
-            marks, payload = codec.pack(together)
-            row = {"part": part, "ids_before": before, "n_ids": len(together), "doc_ids": doc_ids,
-                   "lengths": [len(h) for h in held], "checkpoints": marks, "payload": payload}
-            return pa.RecordBatch.from_pylist([row], pa.schema([
-                ("part", pa.int32()), ("ids_before", pa.int64()), ("n_ids", pa.int64()),
-                ("doc_ids", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int64())),
-                ("checkpoints", pa.binary()), ("payload", pa.binary())]))
-
-        size = 0
+            marks, payload = codec.pack(np.concatenate(held))
+            return pa.RecordBatch.from_pylist([{
+                "part": begin[0], "ids_before": begin[1], "n_ids": size, "doc_ids": doc_ids,
+                "lengths": [len(h) for h in held], "checkpoints": marks, "payload": payload}], schema)
+
         for batch in batches:
-            for doc_id, text in zip(batch.column(0), batch.column(1)):
-                held.append(np.concatenate([encoder.encode(text.as_py()), end]))
-                doc_ids.append(doc_id.as_py())
-                size += len(held[-1])
-                if size >= BLOCK_IDS:
+            for part, place, doc_id, row_ids in zip(*(batch.column(i).to_pylist() for i in range(4))):
+                if held and (size >= BLOCK_IDS or (part, place) != (begin[0], begin[1] + size)):
                     yield block()
-                    before, size, held, doc_ids = before + size, 0, [], []
+                    held, doc_ids, size = [], [], 0
+                if not held:
+                    begin = part, place
+                held.append(np.frombuffer(row_ids, "<u4"))
+                doc_ids.append(doc_id)
+                size += len(held[-1])
         if held:
             yield block()
 
-    parts = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (docs.repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id", "text")
-     .mapInArrow(blocks, BLOCKS_SCHEMA).write.option("compression", "none").parquet(f"{folder}/blocks"))
+    encoded.mapInArrow(blocks, BLOCKS_SCHEMA).write.option("compression", "none").parquet(f"{folder}/blocks")
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
