@@ -3,19 +3,41 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rowsmith.llm import bpe
+from rowsmith.llm import bpe, language_id, mixing, shingle_join
 from rowsmith.session import fresh_folder
 from rowsmith.sources.tables import read_table
 
 
+def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents without a letter, in which no language can be told."""
+    return language_id.identify_languages(docs).where(F.col("lang_pred") != language_id.UNDETERMINED).select(docs.columns)
+
+
+def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep the document with the smallest doc_id of each group whose five-word shingles agree to 80% or more."""
+    groups = shingle_join.similar_groups(docs, percent=80, words=5)
+    return docs.join(groups.where("doc_id = component_id"), "doc_id", "left_semi")
+
+
+def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Repeat and cut the sources' documents to the mix's target sizes."""
+    return mixing.mixed_documents(docs)
+
+
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each text's BPE ids, the text decoded from them and its number of tokens."""
+    """Add each text's BPE ids, their number, and whether they decode to the text again."""
     model = bpe.read_model()
-    return bpe.decode_ids(bpe.encode_text(docs, model), model)
+    both = bpe.decode_ids(bpe.encode_text(docs, model), model)
+    return (both.withColumn("n_tokens", (F.octet_length("ids") / 4).cast("bigint"))
+            .withColumn("decodes", F.col("decoded") == F.coalesce("text", F.lit(""))).drop("decoded"))
 
 
 STAGES = [
+    ("language", keep_known_languages),
+    ("near_duplicates", keep_one_of_each_group),
+    ("mix", mix_to_targets),
     ("encode", encode_documents),
 ]
 
