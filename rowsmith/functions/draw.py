@@ -35,9 +35,13 @@ def draw(seed: ColumnOrValue, rid: Column, *tags: ColumnOrValue) -> Column:
 
 
 def uniform_int(h: Column, n: ColumnOrValue) -> Column:
-    """Integer in [0, n) from a draw; null when n is not positive."""
+    """Integer in [0, n) from a draw; null when n is not positive.
+
+    A range wider than a draw's 60 bits takes 63 bits from a hash of the draw.
+    """
     size = as_column(n).cast("bigint")
-    return F.when(size > 0, F.pmod(h, size))
+    wide = F.xxhash64(h).bitwiseAND(F.lit((1 << 63) - 1))
+    return F.when(size > MASK_60, F.pmod(wide, size)).when(size > 0, F.pmod(h, size))
 
 
 def unit_double(h: Column) -> Column:

@@ -128,7 +128,7 @@ def gen_datetime_near_job(spark: SparkSession, folder: str, seed: int = DEFAULT_
     value = V.gen_timestamp_near(_tag_draw(seed, "value"), a)
     return _employee_ids(spark, folder).select(
         "emp_id", value.alias("value"), V.gen_date_near(_tag_draw(seed, "value_date"), a).alias("value_date"),
-    ).withColumn("text", F.date_format("value", "yyyy-MM-dd HH:mm:ss"))
+    ).withColumn("text", F.col("value").cast("string"))  # date_format() would pass through the session's time zone
 
 
 def gen_int_range_job(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED, lo: int = -5,
@@ -319,9 +319,10 @@ def fk_child_keys_job(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED
 
 def sample_rows_job(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Simple random sample of a tenth of the employee rows, without replacement."""
-    emp = _employees(spark, folder).select("*", F.col("_metadata.file_name").alias("_file"),
-                                           F.col("_metadata.row_index").alias("_row"))
-    return K.sample_rows(emp, [F.col("_file"), F.col("_row")], 10, seed).select(*EMPLOYEE_COLUMNS)
+    counted = _employees(spark, folder).groupBy(*EMPLOYEE_COLUMNS).agg(F.count("*").alias("_copies"))
+    # A row is told apart by its content and the number of its copy, whatever file it lies in.
+    rows = counted.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_copies"))))
+    return K.sample_rows(rows, [F.col(c) for c in EMPLOYEE_COLUMNS + ["_copy"]], 10, seed).select(*EMPLOYEE_COLUMNS)
 
 
 # --- Invalid quota and injections over employees -------------------------------------------------

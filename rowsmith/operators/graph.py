@@ -2,7 +2,8 @@
 
 Both functions extend paths by one edge per step with an equi-join, so the
 number of Spark jobs grows with the longest chain of parents, not with the
-number of sheets or tables.
+number of sheets or tables.  ``reachable`` ends when a step adds no pair, also
+with cycles; ``longest_path_levels`` is for graphs without cycles.
 """
 
 from __future__ import annotations
@@ -12,16 +13,13 @@ from pyspark.sql import functions as F
 
 from rowsmith.session import cut_lineage
 
-# Guard against a graph whose chains never end; sheets hold a few tables each.
-MAX_STEPS = 256
-
 
 def reachable(edges: DataFrame, group: str, src: str, dst: str) -> DataFrame:
     """All (group, src, dst) pairs joined by a path of one or more edges."""
     e = edges.select(group, src, dst).distinct()
     closure = e
     frontier = e
-    for _ in range(MAX_STEPS):
+    while True:
         step = (frontier.alias("p").join(e.alias("e"), (F.col(f"p.{group}") == F.col(f"e.{group}"))
                                           & (F.col(f"p.{dst}") == F.col(f"e.{src}")))
                 .select(F.col(f"p.{group}").alias(group), F.col(f"p.{src}").alias(src), F.col(f"e.{dst}").alias(dst))
@@ -47,7 +45,7 @@ def longest_path_levels(nodes: DataFrame, edges: DataFrame, group: str, node: st
     frontier = e.select(group, node, F.col(parent).alias("_end"))
     k = 1
     levels = [frontier.select(group, node).distinct().withColumn(level, F.lit(k))]
-    for _ in range(MAX_STEPS):
+    while True:
         frontier = (frontier.alias("f").join(e.alias("e"), (F.col(f"f.{group}") == F.col(f"e.{group}"))
                                              & (F.col("f._end") == F.col(f"e.{node}")))
                     .select(F.col(f"f.{group}").alias(group), F.col(f"f.{node}").alias(node),

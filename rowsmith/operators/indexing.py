@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from rowsmith.session import cut_lineage
 
-# Positions produced by one task when a large count is expanded.
-EXPAND_CHUNK = 1_000_000
+# Positions that one row unfolds to when a count is expanded.
+EXPAND_CHUNK = 100_000
 
 
 def _bucket_count(df: DataFrame, buckets: int | None) -> int:
@@ -76,25 +76,20 @@ def expand_ranges(df: DataFrame, start: Column | str, count: Column | str, out:
                   chunk: int = EXPAND_CHUNK) -> DataFrame:
     """One row per position ``start`` .. ``start + count - 1`` of each input row.
 
-    Rows whose count exceeds ``chunk`` are first cut into chunks, which are
-    spread over tasks by a shuffle of the small chunk rows only.
+    Every count is cut into pieces of at most ``chunk`` positions.  The small
+    piece rows are dealt evenly to a fixed number of tasks, which adaptive
+    execution leaves as it is, and only then unfold.
     """
     s = F.col(start) if isinstance(start, str) else start
     c = F.col(count) if isinstance(count, str) else count
     base = df.withColumn("_er_start", s.cast("bigint")).withColumn("_er_count", c.cast("bigint"))
-    base = base.filter(F.col("_er_count") > 0)
-
-    small = base.filter(F.col("_er_count") <= chunk).withColumn(
-        out, F.explode(F.sequence(F.col("_er_start"), F.col("_er_start") + F.col("_er_count") - 1)))
-
-    large = base.filter(F.col("_er_count") > chunk)
-    pieces = large.withColumn(
-        "_er_piece", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("_er_count") - 1) / chunk).cast("bigint"))))
-    pieces = pieces.repartition("_er_start", "_er_piece")
+    last_piece = F.call_function("div", F.col("_er_count") - 1, F.lit(chunk).cast("bigint"))
+    pieces = (base.filter(F.col("_er_count") > 0)
+              .withColumn("_er_piece", F.explode(F.sequence(F.lit(0).cast("bigint"), last_piece)))
+              .repartition(_bucket_count(df, None)))
     lo = F.col("_er_start") + F.col("_er_piece") * chunk
     hi = F.least(F.col("_er_start") + F.col("_er_count"), lo + chunk) - 1
-    spread = pieces.withColumn(out, F.explode(F.sequence(lo, hi))).drop("_er_piece")
-    return small.unionByName(spread).drop("_er_start", "_er_count")
+    return pieces.withColumn(out, F.explode(F.sequence(lo, hi))).drop("_er_piece", "_er_start", "_er_count")
 
 
 def hash_dense_index(df: DataFrame, key: Sequence[str], out: str = "idx", seed: int = 0,

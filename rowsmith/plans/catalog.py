@@ -164,8 +164,8 @@ def pk_lov(spec: DataFrame, tokens: DataFrame) -> DataFrame:
 
 def pk_temporal(spec: DataFrame, tokens: DataFrame, anchor: Column, seed: Column) -> DataFrame:
     """Distinct date and timestamp key values, one per slot of the key's window or range."""
-    keys = own_key_sizes(spec.filter(F.col("spark_type").isin(*P.TEMPORAL_TYPES)
-                                     & F.col("rule").isin("range", "key")), tokens)
+    rule = F.when(F.col("rule") == "range", "range").otherwise("key")  # whatever else fills the column
+    keys = own_key_sizes(spec.filter(F.col("spark_type").isin(*P.TEMPORAL_TYPES)).withColumn("rule", rule), tokens)
     slots = expand_ranges(keys, F.lit(0), F.col("size"), "slot")
     is_date = F.col("spark_type") == "date"
     tags = [F.col("table_name"), F.col("column_name")]

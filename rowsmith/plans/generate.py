@@ -26,14 +26,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rowsmith.functions import parse as P
 from rowsmith.functions import values as V
 from rowsmith.functions.draw import draw, uniform_int
 from rowsmith.operators.indexing import dense_index, expand_ranges, group_dense_index
-from rowsmith.operators.keys import MAX_KEY_SPACE, pick_ordinals
+from rowsmith.operators.keys import MAX_KEY_SPACE, fitting_sizes, pick_ordinals, spread
 from rowsmith.operators.relations import parent_key_index
 from rowsmith.plans import catalog as C
 from rowsmith.session import cut_lineage, sized_broadcast
@@ -82,6 +82,12 @@ def default_text(value: Column, type_name: Column, fmt: Column) -> Column:
     return F.when(type_name == "string", value).when(ok, t)
 
 
+def numbered_relationships(spec: DataFrame) -> DataFrame:
+    """The relationships with ``group_no`` counted through per child table, so that it names one parent."""
+    in_table = Window.partitionBy("sheet_id", "table_name").orderBy(F.array_min("positions"), "parent_table", "group_no")
+    return C.fk_relationships(spec).withColumn("group_no", F.row_number().over(in_table))
+
+
 def column_specs(inputs: Inputs) -> DataFrame:
     """One row per column of every valid table, with everything its value rule needs."""
     spec = range_bounds(inputs.spec)
@@ -90,7 +96,7 @@ def column_specs(inputs: Inputs) -> DataFrame:
     dlists = distinct_list(inputs.tokens).groupBy("sheet_id", F.col("list_name").alias("lov_name")).agg(
         F.transform(F.array_sort(F.collect_list(F.struct("ordinal", "token"))), lambda x: x["token"]).alias("dtokens"))
     sizes = C.own_key_sizes(inputs.spec, inputs.tokens).select("spec_row_id", F.col("size").alias("key_size"))
-    rels = C.fk_relationships(inputs.spec).select(
+    rels = numbered_relationships(inputs.spec).select(
         "sheet_id", "table_name", "group_no", "in_key", F.posexplode("child_columns").alias("elem", "column_name"),
         "parent_table")
     spec = (spec.join(lists, ["sheet_id", "lov_name"], "left").join(dlists, ["sheet_id", "lov_name"], "left")
@@ -116,7 +122,7 @@ def table_layouts(inputs: Inputs) -> tuple[DataFrame, DataFrame, DataFrame]:
     ordered by position, the first varying slowest.
     """
     cols = cut_lineage(column_specs(inputs))
-    rels = cut_lineage(C.fk_relationships(inputs.spec))
+    rels = cut_lineage(numbered_relationships(inputs.spec))
     levels = cut_lineage(C.table_order(inputs.spec))
 
     own_digits = cols.filter(F.col("own_key")).select(
@@ -245,8 +251,9 @@ def generate_level(spark: SparkSession, desc: DataFrame, index: DataFrame | None
     plan = desc.select("run_id", "table_name", "K", "N", "random_key")
     picked = pick_ordinals(plan, ["run_id", "table_name"], "K", "N", F.col("random_key"), [F.col("table_name")])
     rows = picked.join(sized_broadcast(desc), ["run_id", "table_name"])
-    digit_values = F.transform("sizes", lambda s, i: F.pmod(
-        F.call_function("div", F.col("ordinal"), F.try_element_at(F.col("strides"), (i + 1).cast("int"))), s))
+    digit_values = F.transform("fitted", lambda s, i: spread(F.pmod(
+        F.call_function("div", F.col("ordinal"), F.try_element_at(F.col("strides"), (i + 1).cast("int"))), s),
+        s, F.try_element_at(F.col("sizes"), (i + 1).cast("int"))))
     rows = rows.withColumn("_digits", digit_values)
 
     tuples = []
@@ -301,10 +308,11 @@ def describe_tables(inputs: Inputs, layouts: DataFrame, digits: DataFrame, group
     def prod(arr: Column) -> Column:
         return F.aggregate(arr, F.lit(1).cast("decimal(38,0)"), lambda acc, x: F.least(acc * x, cap))
 
-    per = per.select("run_id", "table_name", "sizes",
-                     F.transform("sizes", lambda s, i: prod(F.slice(F.col("sizes"), i + 2, F.size("sizes"))).cast("bigint"))
+    per = per.withColumn("fitted", fitting_sizes(F.col("sizes")))
+    per = per.select("run_id", "table_name", "sizes", "fitted",
+                     F.transform("fitted", lambda s, i: prod(F.slice(F.col("fitted"), i + 2, F.size("fitted"))).cast("bigint"))
                      .alias("strides"),
-                     prod(F.col("sizes")).cast("bigint").alias("_prod"))
+                     prod(F.col("fitted")).cast("bigint").alias("_prod"))
 
     slot_cols = []
     for gno in range(1, max_groups + 1):
@@ -323,6 +331,7 @@ def describe_tables(inputs: Inputs, layouts: DataFrame, digits: DataFrame, group
             desc = desc.withColumn(f"g{gno}_in_key", F.lit(None).cast("boolean")) \
                 .withColumn(f"g{gno}_digit", F.lit(None).cast("int")).withColumn(f"g{gno}_F", F.lit(None).cast("bigint"))
     desc = desc.withColumn("sizes", F.coalesce(F.col("sizes"), F.array().cast("array<bigint>"))) \
+        .withColumn("fitted", F.coalesce(F.col("fitted"), F.array().cast("array<bigint>"))) \
         .withColumn("strides", F.coalesce(F.col("strides"), F.array().cast("array<bigint>")))
     k = F.when(F.col("_prod").isNull(), F.col("N")).otherwise(F.col("_prod"))
     k = F.when(F.coalesce(F.col("_no_parent"), F.lit(0)) == 1, F.lit(0)).otherwise(k)
