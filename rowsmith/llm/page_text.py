@@ -180,6 +180,7 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     template = host_templates(tokens)
     fixed = (placed.where("block.main AND NOT block.article").withColumn("token", text_token)
              .join(template, ["host", "token"]).groupBy("page_id").agg(F.collect_set("place").alias("fixed")))
+    fixed = cut_lineage(fixed)  # its size is then known, and a small one leaves the pages where they are
     has_article = F.exists("blocks", lambda b: b.article & b.main)
     taken = F.filter("blocks", lambda b, i: b.main & F.when(has_article, b.article).otherwise(
         ~F.array_contains(F.coalesce("fixed", F.array().cast("array<int>")), i)))

@@ -149,10 +149,12 @@ def similar_groups(docs: DataFrame, percent: int = 90, words: int = 3) -> DataFr
     # One document stands for all with an equal set.
     classes = sketched.where("n > 0").groupBy("digest").agg(F.min("doc_id").alias("class"))
     chosen = sketched.join(classes, [sketched.digest == classes.digest, sketched.doc_id == classes["class"]], "left_semi")
-    elements = (chosen.dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("id"), "n", F.posexplode("firsts"))
-                .select("id", "n", F.col("pos").alias("order"), F.explode("col").alias("element")))
+    # Dealt by element once; counting and joining both use that.
+    elements = (chosen.select(F.col("doc_id").alias("id"), F.col("n").cast("int").alias("n"), F.posexplode("firsts"))
+                .select("id", "n", F.explode(F.transform("col", lambda e: F.struct(F.col("pos").cast("byte").alias("order"), e.alias("element")))))
+                .select("id", "n", "col.*").repartition("order", "element"))
     shared = elements.groupBy("order", "element").agg(F.count("*").alias("size")).where("size > 1")
-    shared = cut_lineage(elements.join(shared, ["order", "element"]))
+    shared = cut_lineage(elements.join(shared.hint("merge"), ["order", "element"]))
 
     few, many = shared.where(F.col("size") <= PAIRED), shared.where(F.col("size") > PAIRED)
     a = few.select("order", "element", F.col("id").alias("a"), F.col("n").alias("n_a"))
