@@ -8,6 +8,7 @@ repeat a lot, so most of a text is then a dictionary lookup.
 from __future__ import annotations
 
 import re
+from itertools import filterfalse
 from typing import Callable, Iterable
 
 # The characters with Unicode's White_Space property.
@@ -26,7 +27,6 @@ def words(text: str) -> list[str]:
     return _WORD.findall(text) if _SEPARATORS.search(text) else text.split()
 
 
-
 # The same white space, each character before a space.
 _BEFORE_SPACE = [chr(c) + " " for c in range(0x3001) if re.match(f"[{WHITE_SPACE}]", chr(c))]
 _ASCII_BEFORE_SPACE = [pair for pair in _BEFORE_SPACE if pair.isascii()]
@@ -60,7 +60,7 @@ class Remembered(dict):
 
     def new(self, stretches: Iterable[str]) -> set[str]:
         """Those of ``stretches`` whose result isn't held."""
-        return {s for s in stretches if s not in self and s not in self.older}
+        return {s for s in filterfalse(self.__contains__, stretches) if s not in self.older}
 
 
 class TextMap:

@@ -11,7 +11,10 @@ runs on whole arrays.
 
 from __future__ import annotations
 
+import os
 from functools import lru_cache
+from itertools import chain
+from string import punctuation
 from typing import Iterator
 
 import numpy as np
@@ -19,9 +22,9 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
-from rowsmith.llm.bpe import PLAIN_WORD, read_model
+from rowsmith.llm.bpe import read_model
 from rowsmith.llm.stretches import Remembered, words
 from rowsmith.session import cut_lineage, fresh_folder
 from rowsmith.sources.tables import read_table
@@ -30,6 +33,8 @@ MAX_BITS = 16
 STEP = 64
 BLOCK_IDS = 200_000
 END_OF_DOCUMENT = 2
+# Texts whose new words are encoded in one call.
+TOGETHER = 8
 
 BLOCKS_SCHEMA = ("part int, ids_before bigint, n_ids bigint, doc_ids array<bigint>, lengths array<bigint>, "
                  "checkpoints binary, payload binary")
@@ -109,12 +114,18 @@ class TokenCodec:
 
 
 class WordEncoder:
-    """Ids of texts under a tokenizer that drops white space and marks word ends; the library encodes each word once."""
+    """Ids of texts under a tokenizer that lower-cases, drops white space, parts letters from marks and has word ends.
+
+    The tokenizers library encodes each word once while it is remembered.
+    """
 
     def __init__(self, model_json: str):
         self.library = Tokenizer.from_str(model_json)
         self.library.no_padding()
         self.library.no_truncation()
+        # In lower-case ASCII letters there is nothing to normalise or to part but at spaces.
+        self.plain = Tokenizer(self.library.model)
+        self.plain.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
         self.ends = np.zeros(self.library.get_vocab_size(), bool)
         for token, i in self.library.get_vocab().items():
             self.ends[i] = token.endswith("</w>")
@@ -124,67 +135,90 @@ class WordEncoder:
         return np.array(self.library.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
 
     def _learn(self, new: set[str]) -> None:
-        """Encode new plain words together: their letters and marks are words of their own to the tokenizer."""
-        split = {word: found.groups() for word in new if (found := PLAIN_WORD.fullmatch(word))}
-        parts = [p for p in self.known.new(p for pair in split.values() for p in pair) if p]
-        if parts:
-            ids = np.array(self.library.encode(" ".join(parts), add_special_tokens=False).ids, "<u4")
-            cuts = np.flatnonzero(self.ends[ids]) + 1
-            if len(cuts) == len(parts):  # else a letter was normalised into several words: encode one by one
-                data, at = ids.tobytes(), 0
-                for part, cut in zip(parts, (cuts * 4).tolist()):
-                    self.known.remember(part, data[at:cut])
-                    at = cut
-        for word, (letters, marks) in split.items():
-            if marks:
-                self.known.remember(word, self.known[letters] + self.known[marks])
-
-    def encode(self, text: str | None) -> bytes:
-        """Ids of ``text`` as little-endian unsigned 32-bit integers."""
-        found = words(text or "")
-        self._learn(self.known.new(found))
-        return b"".join(map(self.known.__getitem__, found))
+        """Encode new words together: letters and the marks after them are words of their own to the tokenizer."""
+        marked, parts = [], set()
+        for word in new:
+            letters = word.rstrip(punctuation)
+            if letters.isalpha():
+                parts.add(letters)
+                if letters != word:
+                    marked.append((word, letters, word[len(letters):]))
+        parts = self.known.new(parts)
+        plain = [part for part in parts if part.isascii()]
+        self._learn_parts(self.plain, plain, " ".join(plain).lower())
+        other = [part for part in parts if not part.isascii()]
+        self._learn_parts(self.library, other, " ".join(other))
+        for word, letters, marks in marked:
+            self.known.remember(word, self.known[letters] + self.known[marks])
+
+    def _learn_parts(self, tokenizer: Tokenizer, parts: list[str], joined: str) -> None:
+        if not parts:
+            return
+        ids = np.array(tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, "<u4")
+        cuts = np.flatnonzero(self.ends[ids]) + 1
+        if len(cuts) == len(parts):  # else a letter was normalised into several words: encode one by one
+            data, at = ids.tobytes(), 0
+            for part, cut in zip(parts, (cuts * 4).tolist()):
+                self.known.remember(part, data[at:cut])
+                at = cut
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """Ids of each text as little-endian unsigned 32-bit integers."""
+        found = [words(text or "") for text in texts]
+        self._learn(self.known.new(chain.from_iterable(found)))
+        return [b"".join(map(self.known.__getitem__, some)) for some in found]
 
 
 @lru_cache(maxsize=2)
 def word_encoder(model_json: str) -> WordEncoder:
     """The encoder of a model, built once per Python worker."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark's tasks already run side by side
     return WordEncoder(model_json)
 
 
 def encode_in_order(docs: DataFrame, model_json: str, end_id: int, parts: int) -> DataFrame:
-    """(part, place, doc_id, ids): parts follow the order of doc_id, and place is the number of ids before within one."""
+    """(part, place, doc_id, ids, counts): the documents' ids in the order of doc_id, in parts that follow each other.
+
+    ``place`` is the number of ids before within the part.  Each part ends
+    with a row that has only ``counts``: how often it has each id, as 64-bit
+    integers.
+    """
     end = np.array([end_id], "<u4").tobytes()
+    schema = pa.schema([("part", pa.int32()), ("place", pa.int64()), ("doc_id", pa.int64()), ("ids", pa.binary()),
+                        ("counts", pa.binary())])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, before = word_encoder(model_json), TaskContext.get().partitionId(), 0
+        counts = np.zeros(max(len(encoder.ends), end_id + 1), np.int64)
         for batch in batches:
-            ids = [encoder.encode(text.as_py()) + end for text in batch.column(1)]
-            ends = before + np.cumsum([len(i) // 4 for i in ids], dtype=np.int64)
-            places = np.concatenate([[before], ends[:-1]])[:len(ids)]
-            before = int(ends[-1]) if len(ids) else before
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([part] * len(ids), pa.int32()), pa.array(places, pa.int64()), batch.column(0),
-                 pa.array(ids, pa.binary())], ["part", "place", "doc_id", "ids"])
+            for start in range(0, batch.num_rows, TOGETHER):
+                some = batch.slice(start, TOGETHER)
+                ids = [found + end for found in encoder.encode(some.column(1).to_pylist())]
+                counts += np.bincount(np.frombuffer(b"".join(ids), "<u4"), minlength=len(counts))
+                ends = before + np.cumsum([len(i) // 4 for i in ids], dtype=np.int64)
+                places = np.concatenate([[before], ends[:-1]])
+                before = int(ends[-1])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([part] * len(ids), pa.int32()), pa.array(places, pa.int64()),
+                     some.column(0).cast(pa.int64()), pa.array(ids, pa.binary()), pa.nulls(len(ids), pa.binary())],
+                    schema=schema)
+        yield pa.RecordBatch.from_pylist([{"part": part, "counts": counts.tobytes()}], schema)
 
     return (docs.select("doc_id", "text").repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id", "text")
-            .mapInArrow(encode, "part int, place bigint, doc_id bigint, ids binary"))
+            .mapInArrow(encode, "part int, place bigint, doc_id bigint, ids binary, counts binary"))
 
 
 def count_ids(encoded: DataFrame) -> DataFrame:
-    """(id, n) over all rows' ids; each task sums its own rows first."""
+    """(id, n) over all documents, from the parts' own counts."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(0, np.int64)
         for batch in batches:
-            for ids in batch.column(0):
-                found = np.bincount(np.frombuffer(ids.as_py(), "<u4"))
-                if len(found) > len(total):
-                    total = np.pad(total, (0, len(found) - len(total)))
-                total[:len(found)] += found
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), pa.array(total[used], pa.int64())], ["id", "n"])
+            for counts in batch.column(0):
+                n = np.frombuffer(counts.as_py(), np.int64)
+                used = np.flatnonzero(n)
+                yield pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), pa.array(n[used])], ["id", "n"])
 
-    return encoded.select("ids").mapInArrow(count, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n"))
+    return (encoded.select("counts").where("counts is not null").mapInArrow(count, "id bigint, n bigint")
+            .groupBy("id").agg(F.sum("n").alias("n")))
 
 
 def write_token_files(docs: DataFrame, folder: str, model_json: str, end_id: int = END_OF_DOCUMENT,
@@ -235,7 +269,8 @@ def write_token_files(docs: DataFrame, folder: str, model_json: str, end_id: int
         if held:
             yield block()
 
-    encoded.mapInArrow(blocks, BLOCKS_SCHEMA).write.option("compression", "none").parquet(f"{folder}/blocks")
+    documents = encoded.where("counts is null").select("part", "place", "doc_id", "ids")
+    documents.mapInArrow(blocks, BLOCKS_SCHEMA).write.option("compression", "none").parquet(f"{folder}/blocks")
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
