@@ -423,6 +423,13 @@ def generate_database_job(spark: SparkSession, folder: str) -> DataFrame:
                                 read_table(spark, folder, "run_settings"), fresh_folder(spark, "generate_database"))
 
 
+def generate_dirty_database_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Generate the runs that ask for invalid rows, label those rows and count each injected violation."""
+    return GE.generate_dirty_database(
+        spark, read_table(spark, folder, "spec_columns"), read_table(spark, folder, "lov_lines"),
+        read_table(spark, folder, "run_settings"), fresh_folder(spark, "generate_dirty_database"))
+
+
 def pk_sequence_job(spark: SparkSession, folder: str) -> DataFrame:
     """Domain 1 .. n of every plain numeric key column of valid sheets."""
     return CA.pk_sequence(_valid_spec(spark, folder))

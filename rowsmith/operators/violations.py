@@ -81,10 +81,9 @@ def inject_duplicates(df: DataFrame, column: str, start: int, seed: int) -> Data
     if start < 1:
         raise ValueError("duplicates need at least one row outside the quota")
     donors = df.filter(F.col("rid") < start).select(F.col("rid").alias("_donor"), F.col(column).alias("_dv"))
-    pick = F.when(F.col("bad"), uniform_int(draw(seed, F.col("rid"), column, "violation"), start))
-    picked = df.withColumn("_donor", pick)
-    joined = picked.join(donors, "_donor", "left")
-    return joined.select("rid", F.when(F.col("bad"), F.col("_dv")).otherwise(F.col(column)).alias(column), _label("dup"))
+    picked = df.where("bad").withColumn("_donor", uniform_int(draw(seed, F.col("rid"), column, "violation"), start))
+    copies = picked.join(donors, "_donor").select("rid", F.col("_dv").alias(column), _label("dup"))
+    return df.where(~F.col("bad")).select("rid", column, _label("dup")).unionByName(copies)
 
 
 def inject_format_violations(df: DataFrame, column: str, fmt: str, other: str = OTHER_DATE_FORMAT) -> DataFrame:

@@ -36,6 +36,7 @@ from rowsmith.operators.indexing import dense_index, expand_ranges, group_dense_
 from rowsmith.operators.keys import MAX_KEY_SPACE, fitting_sizes, pick_ordinals, spread
 from rowsmith.operators.relations import parent_key_index
 from rowsmith.plans import catalog as C
+from rowsmith.plans.invalid import break_quota, first_invalid, flagged_pairs, injection_report
 from rowsmith.session import cut_lineage, sized_broadcast
 from rowsmith.sources.lists import distinct_list, lov_load
 from rowsmith.sources.settings import config_load
@@ -111,7 +112,7 @@ def column_specs(inputs: Inputs) -> DataFrame:
         "lo_num", "hi_num", "lo_date", "hi_date", "lo_ts", "hi_ts",
         F.coalesce(F.col("tokens"), F.array().cast("array<string>")).alias("tokens"),
         F.coalesce(F.col("dtokens"), F.array().cast("array<string>")).alias("dtokens"),
-        "key_size", "group_no", (F.col("elem") + 1).cast("int").alias("fk_elem"), "in_key",
+        "key_size", "group_no", (F.col("elem") + 1).cast("int").alias("fk_elem"), "in_key", "violations",
     )
 
 
@@ -147,7 +148,7 @@ def table_layouts(inputs: Inputs) -> tuple[DataFrame, DataFrame, DataFrame]:
     col_struct = F.struct(
         "section", "position", "column_name", "spark_type", "rule", "own_key", "format", "length", "scale",
         "unique_values", "default_text", "lo_num", "hi_num", "lo_date", "hi_date", "lo_ts", "hi_ts", "tokens",
-        "dtokens", "key_size", "group_no", "fk_elem", "digit_no")
+        "dtokens", "key_size", "group_no", "fk_elem", "digit_no", "violations")
     layouts = cols.groupBy("sheet_id", "table_name").agg(F.array_sort(F.collect_list(col_struct)).alias("columns"))
     layouts = layouts.join(levels.select("sheet_id", "table_name", "level"), ["sheet_id", "table_name"])
     groups = rels.join(grp_no, ["sheet_id", "table_name", "group_no"], "left")
@@ -286,7 +287,7 @@ def describe_tables(inputs: Inputs, layouts: DataFrame, digits: DataFrame, group
     then cached, so later plans see plain columns.
     """
     lay = layouts.filter(F.col("level") == level)
-    runs = inputs.runs.select("run_id", "sheet_id", F.col("rows").alias("N"), "random_key", "anchor")
+    runs = inputs.runs.select("run_id", "sheet_id", F.col("rows").alias("N"), "random_key", "anchor", "invalid_percent")
     tables = runs.join(lay.select("sheet_id", "table_name"), "sheet_id")
     g = groups.join(tables.select("run_id", "sheet_id", "table_name"), ["sheet_id", "table_name"])
     if f_counts is not None:
@@ -323,7 +324,7 @@ def describe_tables(inputs: Inputs, layouts: DataFrame, digits: DataFrame, group
     slots = g.groupBy("run_id", "table_name").agg(no_parent, *slot_cols) if max_groups > 0 else \
         g.groupBy("run_id", "table_name").agg(no_parent)
 
-    desc = (tables.join(lay.select("sheet_id", "table_name", "columns"), ["sheet_id", "table_name"])
+    desc = (tables.join(lay.select("sheet_id", "table_name", "level", "columns"), ["sheet_id", "table_name"])
             .join(per, ["run_id", "table_name"], "left")
             .join(slots, ["run_id", "table_name"], "left"))
     for gno in range(1, max_groups + 1):
@@ -337,11 +338,13 @@ def describe_tables(inputs: Inputs, layouts: DataFrame, digits: DataFrame, group
     k = F.when(F.coalesce(F.col("_no_parent"), F.lit(0)) == 1, F.lit(0)).otherwise(k)
     desc = desc.withColumn("K", k.cast("bigint")).withColumn("row_count", F.least(F.col("K"), F.col("N"))) \
         .drop("_prod", "_no_parent")
+    desc = desc.withColumn("first_invalid", first_invalid(F.col("row_count"), F.col("invalid_percent"))) \
+        .withColumn("pairs", flagged_pairs(F.col("columns")))
     return cut_lineage(desc)
 
 
 def generate_all(spark: SparkSession, inputs: Inputs, work_folder: str) -> tuple[DataFrame, DataFrame]:
-    """Generate every level; returns (descriptors of all tables, generated rows of all tables).
+    """Generate every level; returns (descriptors of all tables, generated rows of all tables, all still valid).
 
     Each level's rows are written as Parquet under ``work_folder`` and read
     back before the next level joins to them.
@@ -353,14 +356,14 @@ def generate_all(spark: SparkSession, inputs: Inputs, work_folder: str) -> tuple
     max_level = layouts.agg(F.max("level")).first()[0]
     max_groups = groups.agg(F.max("group_no")).first()[0] or 0
     all_desc = None
-    generated = None
+    generated = valid = None
     for level in range(0, (max_level if max_level is not None else -1) + 1):
         index = None
         f_counts = None
         if generated is not None:
             level_groups = groups.join(layouts.filter(F.col("level") == level).select("sheet_id", "table_name"),
                                        ["sheet_id", "table_name"], "left_semi")
-            index = parent_index(generated, layouts, level_groups, inputs.runs)
+            index = parent_index(valid, layouts, level_groups, inputs.runs)
             index_path = f"{work_folder}/index/level={level}"
             index.write.mode("overwrite").parquet(index_path)
             index = spark.read.parquet(index_path)
@@ -371,6 +374,10 @@ def generate_all(spark: SparkSession, inputs: Inputs, work_folder: str) -> tuple
         rows.write.mode("overwrite").parquet(path)
         level_rows = spark.read.parquet(path)
         generated = level_rows if generated is None else generated.unionByName(level_rows)
+        # Children refer only to rows that no violation will change.
+        quota = sized_broadcast(desc.select("run_id", "table_name", "first_invalid"))
+        level_valid = level_rows.join(quota, ["run_id", "table_name"]).where("rid < first_invalid").select(level_rows.columns)
+        valid = level_valid if valid is None else valid.unionByName(level_valid)
         all_desc = desc if all_desc is None else all_desc.unionByName(desc)
     if generated is None:
         empty = spark.createDataFrame([], "run_id bigint, table_name string, rid bigint, values array<string>")
@@ -400,16 +407,42 @@ def format_line(fields: Column, delimiter: Column, qualifier: Column, escape: Co
     return F.call_function("array_join", quoted, delimiter)
 
 
-def write_tables(spark: SparkSession, desc: DataFrame, generated: DataFrame, runs: DataFrame, folder: str) -> None:
-    """Write every generated table as headed delimited text in its run's dialect.
+def encoded_line(line: Column, encoding: Column, starts_file: Column) -> Column:
+    """``line`` as text whose bytes are in the run's encoding; characters that it lacks become '?'.
 
-    Files go to ``folder/run_id=<run>/table_name=<table>/``; rows are cut in
-    chunks of ROWS_PER_FILE, each chunk is one Spark partition (placed by id)
-    and one part file that starts with the header line.
+    UTF-16 is written with the high byte first and a byte-order mark at the
+    start of each file.  Encodings other than those below are written as UTF-8.
     """
-    dialect = runs.select("run_id", "delimiter", "text_qualifier", "escape_char")
-    heads = desc.select("run_id", "table_name", "row_count",
-                        F.transform("columns", lambda c: c["column_name"]).alias("names"))
+    name = F.upper(encoding)
+
+    def in_charset(text: Column, charset: str) -> Column:
+        return F.encode(text, charset).cast("string")
+
+    return (F.when(name.isin("ISO-8859-1", "LATIN1"), in_charset(F.regexp_replace(line, "[^\\x{0}-\\x{FF}]", "?"), "ISO-8859-1"))
+            .when(name == "US-ASCII", F.regexp_replace(line, "[^\\x{0}-\\x{7F}]", "?"))
+            .when(name == "UTF-16", in_charset(F.when(starts_file, F.concat(F.lit("\ufeff"), line)).otherwise(line), "UTF-16BE"))
+            .otherwise(line))
+
+
+def write_tables(spark: SparkSession, desc: DataFrame, generated: DataFrame, runs: DataFrame, folder: str,
+                 labelled: bool = False) -> None:
+    """Write every generated table as headed delimited text in its run's dialect and encoding.
+
+    Files go to ``folder/files/run_id=<run>/table_name=<table>/``; rows are cut
+    in chunks of ROWS_PER_FILE, each chunk is one Spark partition (placed by id)
+    and one part file that starts with the header line.  With ``labelled``, the
+    last column is the row's ``label``.
+    """
+    two_bytes = F.upper("encoding") == "UTF-16"
+    for some, line_end in ((runs.where(~two_bytes), "\n"), (runs.where(two_bytes), "\0\n")):
+        _write_tables(desc, generated, some, folder, labelled, line_end)
+
+
+def _write_tables(desc: DataFrame, generated: DataFrame, runs: DataFrame, folder: str, labelled: bool, line_end: str) -> None:
+    dialect = runs.select("run_id", "delimiter", "text_qualifier", "escape_char", "encoding")
+    names = F.transform("columns", lambda c: c["column_name"])
+    heads = desc.join(runs, "run_id", "left_semi").select(
+        "run_id", "table_name", "row_count", (F.concat(names, F.array(F.lit("label"))) if labelled else names).alias("names"))
     chunks = heads.withColumn("file_no", F.explode(F.sequence(
         F.lit(0).cast("bigint"), F.greatest(F.lit(0).cast("bigint"),
                                             F.call_function("div", F.col("row_count") - 1, F.lit(ROWS_PER_FILE))))))
@@ -418,19 +451,21 @@ def write_tables(spark: SparkSession, desc: DataFrame, generated: DataFrame, run
     if n_chunks == 0:
         return
     rows = generated.withColumn("file_no", F.call_function("div", F.col("rid"), F.lit(ROWS_PER_FILE)))
+    if labelled:
+        rows = rows.withColumn("values", F.concat("values", F.array("label")))
     rows = rows.join(sized_broadcast(chunks.select("run_id", "table_name", "file_no", "chunk_id")),
                      ["run_id", "table_name", "file_no"])
     header_rows = chunks.select("run_id", "table_name", F.lit(-1).cast("bigint").alias("rid"),
                                 F.col("names").alias("values"), "chunk_id")
     body = rows.select("run_id", "table_name", "rid", "values", "chunk_id").unionByName(header_rows)
     body = body.join(sized_broadcast(dialect), "run_id")
+    line = format_line(F.col("values"), F.col("delimiter"), F.col("text_qualifier"), F.col("escape_char"))
     lines = body.select("run_id", "table_name", "chunk_id", "rid",
-                        format_line(F.col("values"), F.col("delimiter"), F.col("text_qualifier"),
-                                    F.col("escape_char")).alias("value"))
+                        encoded_line(line, F.col("encoding"), F.col("rid") < 0).alias("value"))
     (lines.repartitionById(int(n_chunks), F.col("chunk_id").cast("int"))
      .sortWithinPartitions("run_id", "table_name", "rid")
      .select("run_id", "table_name", "value")
-     .write.mode("overwrite").partitionBy("run_id", "table_name").text(f"{folder}/files"))
+     .write.mode("append").option("lineSep", line_end).partitionBy("run_id", "table_name").text(f"{folder}/files"))
 
 
 def generation_report(desc: DataFrame, runs: DataFrame) -> DataFrame:
@@ -444,13 +479,24 @@ def generation_report(desc: DataFrame, runs: DataFrame) -> DataFrame:
 
 def generate_database(spark: SparkSession, spec_columns: DataFrame, lov_lines: DataFrame, run_settings: DataFrame,
                       folder: str) -> DataFrame:
-    """Generate and write every valid run's tables under ``folder``; returns the report."""
+    """Generate and write every valid run's tables under ``folder``, invalid rows included; returns the report."""
     inputs = load_inputs(spec_columns, lov_lines, run_settings)
     desc, generated = generate_all(spark, inputs, folder)
-    write_tables(spark, desc, generated, inputs.runs, folder)
+    write_tables(spark, desc, break_quota(generated, desc, numbered_relationships(inputs.spec)), inputs.runs, folder)
     return generation_report(desc, inputs.runs)
 
 
+def generate_dirty_database(spark: SparkSession, spec_columns: DataFrame, lov_lines: DataFrame, run_settings: DataFrame,
+                            folder: str) -> DataFrame:
+    """Generate the runs that ask for some invalid rows, with a column that labels them; returns the counts injected."""
+    inputs = load_inputs(spec_columns, lov_lines, run_settings)
+    inputs.runs = inputs.runs.where(F.col("invalid_percent").between(1, 99))
+    desc, generated = generate_all(spark, inputs, folder)
+    rows = cut_lineage(break_quota(generated, desc, numbered_relationships(inputs.spec)))
+    write_tables(spark, desc, rows, inputs.runs, folder, labelled=True)
+    return injection_report(desc, rows)
+
+
 def generate_child_of_existing(spark: SparkSession, parent: DataFrame, parent_col: str, tokens: DataFrame,
                                seed: int, rows: int, fk_col: str = "deptid") -> DataFrame:
     """Generate the sample Employee child against a parent table that already exists.
