@@ -73,12 +73,13 @@ def top_scores(vectors: DataFrame, every: int = 50, k: int = 5, scale: int = 256
     Components become floor(``scale`` x component), and a score is the integer
     inner product.  Queries are the rows of ``vectors`` (vec_id, embedding)
     whose vec_id is divisible by ``every``; ties go to the smaller vec_id.
-    Vectors that are null, empty or not finite take no part, and vectors of
-    different lengths aren't compared.  vec_id should be unique.
+    Vectors that are null, empty or not finite take no part, nor do rows with a
+    null vec_id, and vectors of different lengths aren't compared.  vec_id
+    should be unique.
     """
     whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale))
     finite = "size(embedding) > 0 AND forall(embedding, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < double('infinity'))"
-    rows = vectors.where(finite).select("vec_id", whole.alias("vector"))
+    rows = vectors.where(finite).where("vec_id IS NOT NULL").select("vec_id", whole.alias("vector"))
     blocks = cut_lineage(_packed(rows, VECTORS))
     queries = cut_lineage(_packed(rows.where(F.col("vec_id") % every == 0), QUERIES)
                           .select("width", F.col("block").alias("query_block"), F.col("ids").alias("query_ids"),

@@ -75,6 +75,12 @@ def test_top_scores_equal_brute_force(spark, rows, monkeypatch, sizes):
     assert {tuple(r) for r in found} == expected and len(found) == len(expected)
 
 
+def test_rows_without_vec_id_leave_top_scores_as_they_are(spark, rows):
+    unnamed = [(None, *r[1:]) for r in rows[:3]]
+    found, expected = (top_scores.top_scores(spark.createDataFrame(r, SCHEMA), every=10).collect() for r in (rows + unnamed, rows))
+    assert sorted(found) == sorted(expected) and found
+
+
 def test_no_vectors(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert embedding_groups.near_vectors(empty).collect() == []
