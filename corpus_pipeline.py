@@ -11,8 +11,15 @@ from rowsmith.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a letter, in which no language can be told."""
-    return language_id.identify_languages(docs).where(F.col("lang_pred") != language_id.UNDETERMINED).select(docs.columns)
+    """Drop documents without a letter, in which no language can be told.
+
+    Without labelled documents to learn from, all that have a letter stay.
+    """
+    languages, log_probabilities = language_id.learn_from_labels(docs)
+    if not languages:
+        return docs.where(language_id.has_letter(F.col("text")))
+    found = language_id.predict(docs, languages, log_probabilities)
+    return found.where(F.col("lang_pred") != language_id.UNDETERMINED).select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

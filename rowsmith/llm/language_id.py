@@ -83,6 +83,15 @@ def learn(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
     return languages, np.log(counts / counts.sum(1, keepdims=True)) if languages else counts
 
 
+def has_letter(text: Column) -> Column:
+    """Whether a text has a letter of any script; false for null."""
+    @F.arrow_udf("boolean")
+    def found(texts: pa.Array) -> pa.Array:
+        return pa.array([any(map(str.isalpha, t.as_py() or "")) for t in texts], pa.bool_())
+
+    return found(text)
+
+
 def predict(docs: DataFrame, languages: list[str], log_probabilities: np.ndarray) -> DataFrame:
     """Add ``lang_pred`` and ``score`` to ``docs``, from ``text`` alone.
 
@@ -117,9 +126,14 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2
 
 
+def learn_from_labels(docs: DataFrame) -> tuple[list[str], np.ndarray]:
+    """What :func:`learn` finds in the documents that aren't held out."""
+    return learn(docs.where(~held_out(F.col("doc_id"))))
+
+
 def identify_languages(docs: DataFrame) -> DataFrame:
     """``docs`` with the columns of :func:`predict`, learned from the documents that aren't held out."""
-    return predict(docs, *learn(docs.where(~held_out(F.col("doc_id")))))
+    return predict(docs, *learn_from_labels(docs))
 
 
 def language_id_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,6 +20,12 @@ def test_stages_keep_clean_documents_and_columns(spark, small):
         before = after
 
 
+def test_documents_without_labels_stay(spark, documents):
+    docs = documents([(1, "Some words"), (2, "12 34 !"), (3, None), (4, "слово"), (None, "no id")])
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert kept.columns == docs.columns and {r.text for r in kept.collect()} == {"Some words", "слово", "no id"}
+
+
 def test_run(spark, small):
     rows = corpus_pipeline.run(spark, small).select("ids", "n_tokens", "decodes").collect()
     assert rows and all(r.decodes and r.n_tokens * 4 == len(r.ids) for r in rows)
