@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowsmith.llm import bpe, language_id, mixing, shingle_join
-from rowsmith.session import fresh_folder
+from rowsmith.session import fresh_folder, with_row_key
 from rowsmith.sources.tables import read_table
 
 
@@ -23,9 +23,15 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group whose five-word shingles agree to 80% or more."""
-    groups = shingle_join.similar_groups(docs, percent=80, words=5)
-    return docs.join(groups.where("doc_id = component_id"), "doc_id", "left_semi")
+    """Keep one row of each group whose five-word shingles agree to 80% or more: that with the smallest doc_id, null last.
+
+    Rows are told apart by a key of their own, so doc_id may repeat or be null.
+    """
+    keyed = with_row_key(docs, "_row")
+    groups = shingle_join.similar_groups(keyed.select(F.col("_row").alias("doc_id"), "text"), percent=80, words=5)
+    ids = keyed.select("_row", "doc_id").join(groups.select(F.col("doc_id").alias("_row"), "component_id"), "_row")
+    first = ids.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first"))
+    return keyed.join(first.select("first._row"), "_row", "left_semi").select(docs.columns)
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rowsmith.operators.indexing import group_dense_index
-from rowsmith.session import cut_lineage
+from rowsmith.session import cut_lineage, with_row_key
 from rowsmith.sources.tables import read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -65,7 +65,7 @@ def _permuted(index: Column, count: Column, source: Column) -> Column:
     return F.pmod((product % count.cast("decimal(19,0)")).cast("bigint") + F.pmod(seed, count), count)
 
 
-def mix_sources(docs: DataFrame, targets: DataFrame | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+def mix_sources(docs: DataFrame, targets: DataFrame | None = None, key: str = "doc_id") -> tuple[DataFrame, DataFrame, DataFrame]:
     """(sizes, targets, taken) for documents with ``doc_id``, ``text`` and ``source``.
 
     ``taken`` has a row for each stretch of a document in the mix: ``shard``,
@@ -73,19 +73,24 @@ def mix_sources(docs: DataFrame, targets: DataFrame | None = None) -> tuple[Data
     ``first_word`` from 0 and ``n_words``.  Documents without words take no
     part.  doc_id should be unique: rows that share one are mixed as if they
     were one document's versions.  The same rows give the same mix.
+
+    With another ``key``, a column that is unique where doc_id isn't, ``sizes``
+    and ``taken`` name documents by that.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint")
-    sizes = cut_lineage(docs.select("doc_id", "source", size.alias("size")))
+    # Rows that share a doc_id are placed by their texts, since their keys may differ from run to run.
+    order = ["doc_id"] if key == "doc_id" else ["doc_id", "digest", key]
+    sizes = cut_lineage(docs.withColumn("digest", F.xxhash64("text")).select(*order, "source", size.alias("size")))
     targets = cut_lineage(source_targets(sizes)) if targets is None else targets
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    placed = group_dense_index(sizes.where("size > 0"), ["source"], ["doc_id"], "start", weight="size")
+    placed = group_dense_index(sizes.where("size > 0"), ["source"], order, "start", weight="size")
     last = F.col("start") + F.col("size") - 1
     pieces = (placed.withColumn("block", F.explode(F.sequence(F.floor(F.col("start") / BLOCK_WORDS),
                                                               F.floor(last / BLOCK_WORDS))))
               .withColumn("begin", F.greatest(F.col("start"), F.col("block") * BLOCK_WORDS))
               .withColumn("end", F.least(last + 1, (F.col("block") + 1) * BLOCK_WORDS))
-              .select(F.xxhash64("source").alias("source_key"), "block", "doc_id",
+              .select(F.xxhash64("source").alias("source_key"), "block", key,
                       (F.col("begin") - F.col("start")).alias("first_word"),
                       (F.col("begin") - F.col("block") * BLOCK_WORDS).alias("in_block"),
                       (F.col("end") - F.col("begin")).alias("n_words")))
@@ -112,7 +117,7 @@ def mix_sources(docs: DataFrame, targets: DataFrame | None = None) -> tuple[Data
         F.coalesce(words, F.lit(BLOCK_WORDS)).alias("words"))
     used = F.least(F.col("n_words"), F.col("words") - F.col("in_block"))
     taken = (slots.join(pieces, ["source_key", "block"]).where("in_block < words")
-             .select("shard", "doc_id", "turn", "first_word", used.alias("n_words")))
+             .select("shard", key, "turn", "first_word", used.alias("n_words")))
     return sizes, targets, taken
 
 
@@ -120,15 +125,17 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     """The mix as documents: one row for each document and turn, its text made of the words taken in that turn.
 
     ``n_chars`` is set to the new text's length; the other columns keep their
-    values.  A document that is taken whole keeps its text as it is.
+    values.  A document that is taken whole keeps its text as it is.  Every
+    row is a document of its own, also where doc_id repeats or is null.
     """
-    sizes, _, taken = mix_sources(docs)
-    parts = (taken.groupBy("doc_id", "turn")
+    keyed = with_row_key(docs, "_row")
+    sizes, _, taken = mix_sources(keyed, key="_row")
+    parts = (taken.groupBy("_row", "turn")
              .agg(F.sum("n_words").alias("_words"), F.sort_array(F.collect_list(F.struct("first_word", "n_words"))).alias("_parts"))
-             .join(sizes.select("doc_id", F.col("size").alias("_size")), "doc_id").drop("turn"))
+             .join(sizes.select("_row", F.col("size").alias("_size")), "_row").drop("turn"))
     pieces = F.regexp_extract_all("text", F.lit(WORD + r"[\x20\x09-\x0D]*"), F.lit(0))
     chosen = F.flatten(F.transform("_parts", lambda p: F.slice(F.col("_split"), (p.first_word + 1).cast("int"), p.n_words.cast("int"))))
-    cut = (docs.join(parts, "doc_id").withColumn("_split", F.when(F.col("_words") < F.col("_size"), pieces))
+    cut = (keyed.join(parts, "_row").withColumn("_split", F.when(F.col("_words") < F.col("_size"), pieces))
            .withColumn("text", F.when(F.col("_words") < F.col("_size"), F.array_join(chosen, "")).otherwise(F.col("text"))))
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 

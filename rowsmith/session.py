@@ -72,6 +72,11 @@ def sized_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFram
     return F.broadcast(df) if n <= limit else df
 
 
+def with_row_key(df: DataFrame, key: str) -> DataFrame:
+    """``df`` with a bigint ``key`` that differs on every row, written once so that all later reads see the same keys."""
+    return cut_lineage(df.withColumn(key, F.monotonically_increasing_id()))
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Write ``df`` as Parquet into the shared checkpoint folder and read it back.
 
