@@ -41,6 +41,10 @@ ROLES = set("navigation banner contentinfo complementary search form dialog aler
 MARKS = set("ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner cookie cookies consent gdpr "
             "notice notices alert nav navbar navigation menu breadcrumb breadcrumbs sidebar header footer comment comments "
             "disqus share sharing social related recommended newsletter subscribe signup login popup modal overlay".split())
+# Those that mark other texts, which are often articles by themselves.
+OTHER_TEXTS = set("comment comments disqus related recommended".split())
+OTHER_LEVEL = 1_000_000
+IN_HEAD = set("html head title meta link base script style noscript template".split())
 # Elements that a start tag closes when they are still open.
 CLOSES = {"li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"tr", "td", "th", "p"},
           "td": {"td", "th", "p"}, "th": {"td", "th", "p"}, "option": {"option"}}
@@ -49,24 +53,35 @@ WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|\d+")
 
 
 class PageReader(HTMLParser):
-    """Collects a page's blocks as (path, text, is_main, is_article)."""
+    """Collects a page's blocks as (path, text, is_main, is_article, level).
+
+    Class names and ids of the elements around an article don't count in it,
+    since they often describe the whole page's layout.  ``level`` is 0 outside
+    articles, else 1 and the number of such marked elements around it.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, str, bool, bool]] = []
-        self.open: list[tuple[str, str, bool, bool, bool]] = []
+        self.blocks: list[tuple[str, str, bool, bool, int]] = []
+        self.open: list[tuple[str, str, bool, bool, bool, int, int]] = []
         self.text: list[str] = []
 
-    def _state(self) -> tuple[bool, bool, bool]:
-        """(hidden, aside, in an article) at this place."""
-        return self.open[-1][2:] if self.open else (False, False, False)
+    def _state(self) -> tuple[bool, bool, bool, int, int]:
+        """(hidden, aside, in an article, marked elements that make it an aside, level) at this place."""
+        return self.open[-1][2:] if self.open else (False, False, False, 0, 0)
+
+    def _leave_head(self) -> None:
+        """End a head without an end tag, where the body's content starts."""
+        if self.open and self.open[-1][0] == "head":
+            self._end_block()
+            self.open.pop()
 
     def _end_block(self) -> None:
         words = " ".join("".join(self.text).split())
         self.text = []
-        hidden, aside, article = self._state()
+        hidden, aside, article, _, level = self._state()
         if words and not hidden:
-            self.blocks.append(("/".join(name for _, name, *_ in self.open), words, not aside, article))
+            self.blocks.append(("/".join(name for _, name, *_ in self.open), words, not aside, article, level))
 
     def _close(self, names: set[str], until: set[str]) -> None:
         for i in range(len(self.open) - 1, -1, -1):
@@ -78,6 +93,10 @@ class PageReader(HTMLParser):
                 return
 
     def handle_starttag(self, tag, attrs):
+        if tag == "body":
+            self._close({"head"}, {"body"})
+        elif tag not in IN_HEAD:
+            self._leave_head()
         if tag in VOID:
             if tag in INLINE:
                 self.text.append(" " if tag == "br" else "")
@@ -89,16 +108,23 @@ class PageReader(HTMLParser):
         elif tag not in INLINE and tag not in HIDDEN:
             self._close({"p"}, CLOSED_BY_NONE)
         given = {k: v or "" for k, v in attrs}
-        hidden, aside, article = self._state()
+        hidden, aside, article, marked, level = self._state()
         marks = {w.lower() for k in ("class", "id") for w in WORDS.findall(given.get(k, ""))}
         if tag not in INLINE or tag in HIDDEN or marks & MARKS:
             self._end_block()
         role = given.get("role", "").lower()
-        aside = (aside or tag in ASIDE or role in ROLES or "hidden" in given or tag == "header" and not article
-                 or tag not in ("html", "body", "article", "main") and bool(marks & MARKS))
+        if "main" in (tag, role):
+            aside, marked = aside and not marked, 0
+        elif "article" in (tag, role) and not level:
+            aside, marked, level = aside and not marked, 0, 1 + marked
+        # ``marked`` stays 0 inside what is an aside by its elements.
+        if tag in ASIDE or role in ROLES or "hidden" in given or tag == "header" and not article:
+            aside, marked = True, 0
+        elif tag not in ("html", "body", "article", "main") and marks & MARKS and (marked or not aside):
+            aside, marked = True, marked + (OTHER_LEVEL if marks & OTHER_TEXTS else 1)
         article = article or tag in ("article", "main") or role in ("article", "main")
         name = tag + "".join("." + c for c in given.get("class", "").split())
-        self.open.append((tag, name, hidden or tag in HIDDEN, aside, article))
+        self.open.append((tag, name, hidden or tag in HIDDEN, aside, article, marked, level))
 
     def handle_startendtag(self, tag, attrs):
         if tag in VOID:
@@ -116,16 +142,27 @@ class PageReader(HTMLParser):
                 return
 
     def handle_data(self, data):
+        if data.strip():
+            self._leave_head()
         self.text.append(data)
 
 
 def read_blocks(html: str | None) -> list[tuple[str, str, bool, bool]]:
-    """Blocks of a page in order, (path, text, is_main, is_article); none for null or empty pages."""
+    """Blocks of a page in order, (path, text, is_main, is_article); none for null or empty pages.
+
+    Of several articles, those with the fewest marked elements around them are
+    main.  Articles among comments or related texts are so only on pages with
+    no other text.
+    """
     reader = PageReader()
     reader.feed(html or "")
     reader.close()
     reader._end_block()
-    return reader.blocks
+    levels = {level for _, _, main, _, level in reader.blocks if main}
+    chosen = min(levels - {0}, default=0)
+    if chosen > OTHER_LEVEL and 0 in levels:
+        chosen = 0
+    return [(path, text, main and level in (0, chosen), article) for path, text, main, article, level in reader.blocks]
 
 
 def host_templates(blocks: DataFrame) -> DataFrame:

@@ -28,6 +28,22 @@ def test_one_page(spark, body, text):
     assert [tuple(r) for r in page_text.extract_pages(pages).collect()] == [(1, "http://a.example/x", text)]
 
 
+@pytest.mark.parametrize("page,text", [
+    ('<div class="has-sidebar"><article><p>Story</p><div class="share">Tweet</div></article></div>', "Story"),
+    ('<div id="header-wrap"><main><div class="no-sidebar"><article>Story</article></div></main></div>', "Story"),
+    ('<article>Story</article><div class="sidebar"><article>Card</article></div>', "Story"),
+    ('<p>Story</p><div id="comments"><article>First!</article></div>', "Story"),
+    ('<div class="no-comments"><article>Story</article></div>', "Story"),
+    ('<aside class="sidebar"><article>Card</article></aside><p>Story</p>', "Story"),
+    ("<html><head><title>T</title><body><p>Story</p>", "Story"),
+    ("<head><title>T</title><meta charset=utf-8><p>Story</p>", "Story"),
+    ("<head><noscript><p>Turn it on</p></noscript></head><p>Story</p>", "Story"),
+    ("<head><title>T</title> Story", "Story"),
+])
+def test_article_inside_marked_wrappers_and_open_heads(page, text):
+    assert "\n".join(words for _, words, main, _ in page_text.read_blocks(page) if main) == text
+
+
 def test_repeated_texts_outside_an_article_are_template(spark):
     rows = [(i, f"https://B.example/{i}", f"<div>Our motto</div><div>Read this:</div><p>Story {i}</p><p>More {i * 7}</p><div>All rights</div>")
             for i in range(8)]
