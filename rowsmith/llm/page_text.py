@@ -5,8 +5,9 @@ the path of elements around it.  Tokens are the paths, and the texts outside
 an article.  Tokens with the same number of occurrences on every page of a
 host form an equivalence class.  A class is valid if its tokens come in the
 same order on all its pages.  The class with the most pages is the host's
-outermost template; another valid class is nested into it if all of its tokens
-lie in one gap of the outer one.  What the template doesn't hold fills its slots.
+outermost template, among equals the one that spans most of the pages.  Another
+valid class belongs to it if all of its tokens lie in one gap of the outer one,
+or in the same gaps on every page.  What the template doesn't hold fills its slots.
 
 Slots inside menus, headers, footers, sidebars, notices, adverts, forms and
 reader comments are left out by their elements' names, roles and class names.
@@ -179,17 +180,25 @@ def host_templates(blocks: DataFrame) -> DataFrame:
     sizes = blocks.groupBy("host").agg(F.count_distinct("page_id").alias("all_pages"))
     shared = (vectors.join(sizes, "host").where((F.col("pages") >= FEWEST_PAGES) & (F.col("pages") >= SHARE * F.col("all_pages"))))
     shared = cut_lineage(shared)
-    # The class with the most pages is the outermost.
-    outer = shared.groupBy("host").agg(F.max(F.struct("pages", "vector")).alias("outer")).select("host", F.col("outer.vector").alias("outer"))
-    tokens = on_page.select("host", "page_id", "token", "place").join(shared.select("host", "token", "vector"), ["host", "token"]).join(outer, "host")
+    tokens = on_page.select("host", "page_id", "token", "place").join(shared.select("host", "token", "vector", "pages"), ["host", "token"])
+    in_place = F.sort_array(F.collect_list(F.struct("place", "token")))
+    classes = (tokens.groupBy("host", "page_id", "vector").agg(
+        F.xxhash64(F.transform(in_place, lambda t: t.token)).alias("order"), F.max("pages").alias("pages"),
+        (F.max("place") - F.min("place")).alias("span"))
+        .groupBy("host", "vector").agg(F.count_distinct("order").alias("orders"), F.max("pages").alias("pages"), F.sum("span").alias("span"))
+        .where("orders = 1"))
+    classes = cut_lineage(classes.select("host", "vector", "pages", "span"))
+    # Of the classes with the most pages, the one that spans most of them is the outermost.
+    outer = classes.groupBy("host").agg(F.max(F.struct("pages", "span", "vector")).alias("outer")).select("host", F.col("outer.vector").alias("outer"))
+    tokens = tokens.drop("pages").join(classes.select("host", "vector"), ["host", "vector"]).join(outer, "host")
     in_order = Window.partitionBy("host", "page_id").orderBy("place", "token")
     gaps = tokens.withColumn("gap", F.count_if(F.col("vector") == F.col("outer")).over(in_order))
     by_page = gaps.groupBy("host", "page_id", "vector", "outer").agg(
-        F.xxhash64(F.transform(F.sort_array(F.collect_list(F.struct("place", "token"))), lambda t: t.token)).alias("order"),
+        F.xxhash64(F.transform(F.sort_array(F.collect_list(F.struct("place", "token", "gap"))), lambda t: t.gap)).alias("places"),
         F.count_distinct("gap").alias("gaps"))
     valid = by_page.groupBy("host", "vector", "outer").agg(
-        F.count_distinct("order").alias("orders"), F.max("gaps").alias("gaps")).where(
-        "orders = 1 AND (vector = outer OR gaps = 1)")
+        F.count_distinct("places").alias("places"), F.max("gaps").alias("gaps")).where(
+        "vector = outer OR gaps = 1 OR places = 1")
     return shared.where("is_text").join(valid, ["host", "vector"], "left_semi").select("host", "token")
 
 

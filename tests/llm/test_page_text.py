@@ -57,6 +57,14 @@ def test_repeated_texts_outside_an_article_are_template(spark):
     assert found[40] == found[41] == "" and found[42] == "just < text &" and found[43] == "deep"
 
 
+def test_unmarked_header_and_footer_around_a_list(spark):
+    """Several classes of tokens cover all pages of these made-up hosts; which is the outermost mustn't depend on hashes."""
+    items = "".join(f"<li>Part {n}</li>" for n in range(6))
+    rows = [(i, f"http://h{i // 4}.example/{i}", f"<div>Our motto</div><ul>{items}</ul><p>Story {i}</p><div>All rights</div>") for i in range(80)]
+    found = page_text.extract_pages(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {i: f"Story {i}" for i in range(80)}
+
+
 def test_articles_of_whole_pages(spark, medium):
     pages = {r.page_id: r.html for r in read_table(spark, medium, "pages").collect()}
     for r in page_text.page_text_job(spark, medium).collect():
