@@ -10,7 +10,7 @@ from rowsmith import jobs
 from rowsmith.plans import generate as G
 from rowsmith.sources.tables import read_table
 
-from conftest import spark_rows
+from comparing import spark_rows
 
 
 def test_stream_latest_equals_batch(spark, small):
