@@ -6,9 +6,13 @@ follows depends on how full it is.
 
 from __future__ import annotations
 
+from typing import Callable
+
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 SLOTS = 1 << 26
 
@@ -28,3 +32,11 @@ def holds(words: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Which of ``hashes`` (unsigned 64-bit) may be in the bitmap."""
     slot = hashes & np.uint64(SLOTS - 1)
     return (words[(slot >> np.uint64(6)).astype(np.int64)] >> (slot & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
+def held_in(words: np.ndarray) -> Callable[..., Column]:
+    """:func:`holds` as a function of a bigint column."""
+    @F.arrow_udf(BooleanType())
+    def held(hashes: pa.Array) -> pa.Array:
+        return pa.array(holds(words, hashes.to_numpy().view(np.uint64)), pa.bool_())
+    return held

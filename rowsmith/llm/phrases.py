@@ -95,6 +95,10 @@ def _split(texts: list[bytes]) -> list[bytes]:
     return (_END.join(texts) + _END).replace(_END, b" \xff ").split()
 
 
+# A stripe's next words are kept as one text, which takes less room than a list of words.
+STRIPE = ["lang", "prefix", "part", "next", "n"]
+
+
 class _Words:
     """The words of a stretch of text as numbers, with the hashes by which frequent phrases are looked up."""
 
@@ -128,25 +132,26 @@ class _Words:
         first = example[starts]
         text = [self.vocabulary.take(pa.array(self.ids[at[first] + word])) for word in range(prefix_words)]
         joined = pc.binary_join_element_wise(*text, b" ") if text else pa.array([b""] * len(first), pa.binary())
+        next_words = pa.ListArray.from_arrays(offsets, self.vocabulary.take(pa.array(elements % size)))
         return pa.RecordBatch.from_arrays(
             [pa.array([self.lang] * len(first), pa.string()), joined, pa.array(part[first], pa.int32()),
-             pa.ListArray.from_arrays(offsets, self.vocabulary.take(pa.array(elements % size))),
-             pa.ListArray.from_arrays(offsets, pa.array(counts, pa.int64()))], ["lang", "prefix", "part", "next", "n"])
+             pc.binary_join(next_words, b" "), pa.ListArray.from_arrays(offsets, pa.array(counts, pa.int32()))], STRIPE)
 
 
 def _merged(docs: DataFrame, build: Callable[[_Words], Iterator[pa.RecordBatch]]) -> DataFrame:
-    """(lang, prefix, next, n): the stripes that ``build`` makes, merged, without words below LEAST_COUNT."""
+    """(lang, prefix, next, n): the stripes that ``build`` makes, merged, without next words below LEAST_COUNT."""
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, words in _chunks(batches):
             yield from build(_Words(lang, words))
 
-    stripes = docs.mapInArrow(work, "lang string, prefix binary, part int, next array<binary>, n array<bigint>")
+    stripes = docs.mapInArrow(work, "lang string, prefix binary, part int, next binary, n array<int>")
+    next_words = F.split(F.col("next").cast("string"), " ").alias("next")
     elements = (stripes.repartition("lang", "prefix", "part")
-                .select("lang", "prefix", "part", F.explode(F.arrays_zip("next", "n")).alias("e"))
+                .select("lang", "prefix", "part", F.explode(F.arrays_zip(next_words, "n")).alias("e"))
                 .groupBy("lang", "prefix", "part", F.col("e.next").alias("next")).agg(F.sum("e.n").alias("n")))
-    kept = (F.col("n") >= LEAST_COUNT) | F.col("next").isNull()
+    kept = (F.col("n") >= LEAST_COUNT) | (F.col("next") == "")
     return cut_lineage(elements.where(kept).select(
-        "lang", F.col("prefix").cast("string").alias("prefix"), F.col("next").cast("string").alias("next"), "n"))
+        "lang", F.col("prefix").cast("string").alias("prefix"), "next", "n"))
 
 
 def phrase_of(prefix: Column, next_word: Column) -> Column:
@@ -171,12 +176,12 @@ def count_phrases(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         if len(at):
             yield words.stripes(at, 0, np.ones(len(at), bool))
             yield pa.RecordBatch.from_arrays(
-                [pa.array([words.lang]), pa.array([b""]), pa.array([0], pa.int32()), pa.array([[None]], pa.list_(pa.binary())),
-                 pa.array([[len(at)]])], ["lang", "prefix", "part", "next", "n"])
+                [pa.array([words.lang]), pa.array([b""]), pa.array([0], pa.int32()), pa.array([b""]),
+                 pa.array([[len(at)]], pa.list_(pa.int32()))], STRIPE)  # an empty next word stands for all words
 
     counted = _merged(docs, single)
-    words = counted.where("next is not null")
-    totals = counted.where("next is null").select("lang", F.col("n").alias("total"))
+    words = counted.where("next != ''")
+    totals = counted.where("next = ''").select("lang", F.col("n").alias("total"))
     all_words = totals.agg(F.coalesce(F.sum("total"), F.lit(0))).first()[0]
     known, common = _frequent(words, all_words)
 

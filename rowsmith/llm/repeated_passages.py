@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from rowsmith.llm.bitmaps import bitmap, holds
+from rowsmith.llm.bitmaps import bitmap, held_in, holds
 from rowsmith.session import cut_lineage
 from rowsmith.sources.tables import read_table
 
@@ -152,18 +152,24 @@ class SuffixIndex:
 
         ``n`` tells how many suffixes of the batch begin so.
         """
+        if len(self.levels) > 1 and self.levels[-1][0] == self.levels[-2][0]:
+            self._merge()
         array = cut_lineage(suffixes.groupBy(*self.KEY).agg(F.count("*").alias("n")).sortWithinPartitions(*self.KEY))
         matches = array.where("n > 1")
         for _, level in self.levels:
             matches = matches.union(array.join(level.hint("merge"), self.KEY, "left_semi"))
         matches = cut_lineage(matches.distinct())
         self.levels.append((0, array))
-        while len(self.levels) > 1 and self.levels[-1][0] == self.levels[-2][0]:
-            (rank, newer), (_, older) = self.levels.pop(), self.levels.pop()
-            merged = older.union(newer).groupBy(*self.KEY).agg(F.sum("n").alias("n")).sortWithinPartitions(*self.KEY)
-            self.levels.append((rank + 1, cut_lineage(merged)))
         return matches
 
+    def _merge(self) -> None:
+        """Merge the newest levels of equal rank, as far as that goes; left until the next batch needs it."""
+        rank, merged = self.levels.pop()
+        while self.levels and self.levels[-1][0] == rank:
+            merged, rank = self.levels.pop()[1].union(merged), rank + 1
+        merged = merged.groupBy(*self.KEY).agg(F.sum("n").alias("n")).sortWithinPartitions(*self.KEY)
+        self.levels.append((rank, cut_lineage(merged)))
+
 
 def keep_listed(rows: DataFrame, listed: DataFrame, key: list[str]) -> DataFrame:
     """The ``rows`` whose ``key`` is in ``listed`` (key, n), which also tells how often each key occurs in them.
@@ -215,9 +221,10 @@ def repeated_spans(docs: DataFrame, batches: int = BATCHES) -> DataFrame:
     index, key = SuffixIndex(), SuffixIndex.KEY
     matches = None
     for batch in range(batches):
-        found = index.add(every.where(F.pmod("content", F.lit(batches)) == batch).select(key))
+        found = index.add(every.where(F.pmod("content", F.lit(batches)) == batch).select(key)).select(F.col("head").alias("hash"))
         matches = found if matches is None else matches.union(found)
-    matched = cut_lineage(keep_listed(every, matches.groupBy(key).agg(F.sum("n").alias("n")), key))
+    # Those without a match that get through are counted once below, and go then.
+    matched = cut_lineage(every.where(held_in(bitmap(matches))("head")))
 
     same = cut_lineage(matched.groupBy(*key, "whole").agg(
         F.count("*").alias("n"), F.min(F.struct("id", "content", "start")).alias("one")))
@@ -225,7 +232,7 @@ def repeated_spans(docs: DataFrame, batches: int = BATCHES) -> DataFrame:
     spans = whole.select("id", "content", "start", (F.col("start") + F.col("windows") + (WINDOW - 1)).alias("end"))
 
     # Where a stretch occurs once but its suffix again, one of each kind of stretch with that suffix is compared by windows.
-    edges = same.groupBy(key).agg(F.min("n").alias("least")).where("least = 1")
+    edges = same.groupBy(key).agg(F.min("n").alias("least"), F.count("*").alias("kinds")).where("least = 1 and kinds > 1")
     chosen = bitmap(same.join(edges, key, "left_semi").select(stretch_hash("one.id", "one.content", "one.start").alias("hash")))
     windows = windows_of(docs, chosen).repartition("head", "window")
     again = windows.groupBy("head", "window").agg(F.count("*").alias("n")).where("n > 1")
@@ -257,7 +264,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     keyed = docs.select("doc_id", F.coalesce("doc_id", F.lit(0)).cast("bigint").alias("id"),
                         F.xxhash64("doc_id", "text").alias("content"), "text")
     spans = repeated_spans(keyed.select("id", "content", "text"))
-    by_document = spans.groupBy("id", "content").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    # Spans that start within the length of a window have no gap between them.
+    joined = spans.groupBy("id", "content", F.floor(F.col("start") / WINDOW)).agg(
+        F.min("start").alias("start"), F.max("end").alias("end"))
+    by_document = cut_lineage(joined.groupBy("id", "content").agg(F.collect_list(F.struct("start", "end")).alias("spans")))
+    touched = held_in(bitmap(by_document.select(F.col("content").alias("hash"))))("content")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -267,7 +278,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                 [batch.column(0), *(pa.array(c, pa.int64()) for c in columns[:3]), pa.array(columns[3], pa.string())],
                 ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
-    return keyed.join(by_document, ["id", "content"], "left").select("doc_id", "text", "spans").mapInArrow(
+    # Most documents without a span need not be dealt out for the join.
+    found = keyed.where(touched).join(by_document, ["id", "content"], "left").select("doc_id", "text", "spans")
+    others = keyed.where(~touched).select("doc_id", "text", F.lit(None).cast(by_document.schema["spans"].dataType).alias("spans"))
+    return found.union(others).mapInArrow(
         remove, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string")
 
 

@@ -76,4 +76,4 @@ def test_index_holds_few_levels_and_finds_matches_across_batches(spark):
         found.append(sorted({tuple(r)[:2] for r in index.add(frame).collect()}))
     assert found == [[], [(0, 7), (1, 0)], [(0, 7)], [(0, 7), (1, 1)], [(0, 7)]]
     assert [rank for rank, _ in index.levels] == [2, 0]
-    assert index.levels[0][1].agg({"n": "sum"}).first()[0] == 12
+    assert [level.agg({"n": "sum"}).first()[0] for _, level in index.levels] == [12, 3]
