@@ -24,7 +24,7 @@ from typing import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
@@ -234,9 +234,8 @@ def repeated_spans(docs: DataFrame, batches: int = BATCHES) -> DataFrame:
     # Where a stretch occurs once but its suffix again, one of each kind of stretch with that suffix is compared by windows.
     edges = same.groupBy(key).agg(F.min("n").alias("least"), F.count("*").alias("kinds")).where("least = 1 and kinds > 1")
     chosen = bitmap(same.join(edges, key, "left_semi").select(stretch_hash("one.id", "one.content", "one.start").alias("hash")))
-    windows = windows_of(docs, chosen).repartition("head", "window")
-    again = windows.groupBy("head", "window").agg(F.count("*").alias("n")).where("n > 1")
-    single = windows.join(again.hint("merge"), ["head", "window"], "left_semi")
+    times = F.count("*").over(Window.partitionBy("head", "window"))
+    single = windows_of(docs, chosen).withColumn("times", times).where("times > 1")
     return spans.union(single.select("id", "content", "start", F.col("start") + WINDOW))
 
 
