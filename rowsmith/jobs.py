@@ -22,10 +22,13 @@ from rowsmith.operators import relations as RL
 from rowsmith.operators import violations as VI
 from rowsmith.operators.indexing import expand_ranges
 from rowsmith.plans import catalog as CA
+from rowsmith.plans import children as CH
 from rowsmith.plans import exports as EX
 from rowsmith.plans import generate as GE
+from rowsmith.plans import readback as RB
 from rowsmith.session import cut_lineage, fresh_folder, sized_broadcast
 from rowsmith.sources import delimited as DL
+from rowsmith.sources import exports as XP
 from rowsmith.sources import lists as LS
 from rowsmith.sources import settings as ST
 from rowsmith.sources import spec as SP
@@ -423,6 +426,20 @@ def generate_database_job(spark: SparkSession, folder: str) -> DataFrame:
                                 read_table(spark, folder, "run_settings"), fresh_folder(spark, "generate_database"))
 
 
+def _generation_inputs(spark: SparkSession, folder: str) -> list[DataFrame]:
+    return [read_table(spark, folder, t) for t in ("spec_columns", "lov_lines", "run_settings")]
+
+
+def generated_readback_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Read back all generated tables as written, and compare row counts and keys with the report."""
+    return RB.generated_readback(spark, *_generation_inputs(spark, folder), fresh_folder(spark, "generated_readback"))
+
+
+def generated_fk_audit_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Check every reference of every generated table, as written, against its parent."""
+    return RB.generated_fk_audit(spark, *_generation_inputs(spark, folder), fresh_folder(spark, "generated_fk_audit"))
+
+
 def generate_dirty_database_job(spark: SparkSession, folder: str) -> DataFrame:
     """Generate the runs that ask for invalid rows, label those rows and count each injected violation."""
     return GE.generate_dirty_database(
@@ -471,6 +488,45 @@ def export_completeness_job(spark: SparkSession, folder: str) -> DataFrame:
     return EX.export_completeness(runs, spec, read_table(spark, folder, "export_files"))
 
 
+def _export_records(spark: SparkSession, folder: str) -> DataFrame:
+    return XP.parse_exports(read_table(spark, folder, "export_files"), read_table(spark, folder, "export_lines"))
+
+
+def read_exports_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every record line of the exported files, parsed in its file's dialect.
+
+    Good records go to one folder with the names of their fields, the other
+    lines to a quarantine folder as they stand.
+    """
+    target = fresh_folder(spark, "read_exports")
+    records = _export_records(spark, folder)
+    (records.withColumn("raw_line", F.when(~F.col("good"), F.col("raw_line")))
+     .withColumn("table", F.when(F.col("good"), "records").otherwise("quarantine"))
+     .write.partitionBy("table").parquet(target))
+    return spark.read.schema(records.schema).parquet(target).select("file_id", "line_no", "good", "fields")
+
+
+def export_type_check_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Exported fields that don't read as the type their sheet declares, counted by column."""
+    return EX.export_type_check(_export_records(spark, folder), read_table(spark, folder, "export_files"),
+                                config_load_job(spark, folder), SP.spec_load(read_table(spark, folder, "spec_columns")))
+
+
+def export_reconcile_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows that finished runs should have written against the records in their files."""
+    return EX.export_reconcile(_export_records(spark, folder), read_table(spark, folder, "export_files"),
+                               GE.expected_rows(spark, read_table(spark, folder, "spec_columns"),
+                                                read_table(spark, folder, "lov_lines"), read_table(spark, folder, "run_settings"),
+                                                fresh_folder(spark, "export_reconcile")))
+
+
+def generate_children_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Generate only child tables, against the parents in the runs' own exported files."""
+    return CH.generate_children(
+        spark, *(read_table(spark, folder, t) for t in ("spec_columns", "lov_lines", "run_settings", "export_files", "export_lines")),
+        fresh_folder(spark, "generate_children"))
+
+
 def csv_sink_dialect_job(spark: SparkSession, folder: str) -> DataFrame:
     """Write employees as pipe-delimited text and read it back with the same dialect."""
     emp = _employees(spark, folder)

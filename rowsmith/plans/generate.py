@@ -37,7 +37,7 @@ from rowsmith.operators.keys import MAX_KEY_SPACE, fitting_sizes, pick_ordinals,
 from rowsmith.operators.relations import parent_key_index
 from rowsmith.plans import catalog as C
 from rowsmith.plans.invalid import break_quota, first_invalid, flagged_pairs, injection_report
-from rowsmith.session import cut_lineage, sized_broadcast
+from rowsmith.session import cut_lineage, sized_broadcast, without_time_zone
 from rowsmith.sources.lists import distinct_list, lov_load
 from rowsmith.sources.settings import config_load
 from rowsmith.sources.spec import range_bounds, spec_load, spec_validate, valid_spec
@@ -223,7 +223,9 @@ def cell_value(c: Column, rid: Column, digits: Column, tuples: list[Column], see
              .when(rule == "key", plain_key)
              .when(rule == "default", c["default_text"])
              .otherwise(random_value))
-    return F.when((t == "string") & c["length"].isNotNull(), V.cut_length(value, c["length"])).otherwise(value)
+    # Keys, references, list values and defaults stay whole: cut, they could repeat or break their rule.
+    cut = (rule == "random") & (t == "string") & c["length"].isNotNull()
+    return F.when(cut, V.cut_length(value, c["length"])).otherwise(value)
 
 
 def parent_index(generated: DataFrame, layouts: DataFrame, groups: DataFrame, runs: DataFrame) -> DataFrame:
@@ -374,9 +376,10 @@ def generate_all(spark: SparkSession, inputs: Inputs, work_folder: str) -> tuple
         rows.write.mode("overwrite").parquet(path)
         level_rows = spark.read.parquet(path)
         generated = level_rows if generated is None else generated.unionByName(level_rows)
-        # Children refer only to rows that no violation will change.
+        # Children refer to rows that no violation will change or, where all rows will be, to those before the change.
         quota = sized_broadcast(desc.select("run_id", "table_name", "first_invalid"))
-        level_valid = level_rows.join(quota, ["run_id", "table_name"]).where("rid < first_invalid").select(level_rows.columns)
+        level_valid = (level_rows.join(quota, ["run_id", "table_name"]).where("rid < first_invalid or first_invalid = 0")
+                       .select(level_rows.columns))
         valid = level_valid if valid is None else valid.unionByName(level_valid)
         all_desc = desc if all_desc is None else all_desc.unionByName(desc)
     if generated is None:
@@ -477,24 +480,45 @@ def generation_report(desc: DataFrame, runs: DataFrame) -> DataFrame:
         F.concat(F.col("output_folder"), F.lit("/"), F.col("table_name"), F.col("file_type")).alias("output_path"))
 
 
+def write_database(spark: SparkSession, inputs: Inputs, folder: str) -> DataFrame:
+    """Generate and write all tables of ``inputs``, invalid rows included; returns the tables' descriptors."""
+    desc, generated = generate_all(spark, inputs, folder)
+    write_tables(spark, desc, break_quota(generated, desc, numbered_relationships(inputs.spec)), inputs.runs, folder)
+    return desc
+
+
 def generate_database(spark: SparkSession, spec_columns: DataFrame, lov_lines: DataFrame, run_settings: DataFrame,
                       folder: str) -> DataFrame:
     """Generate and write every valid run's tables under ``folder``, invalid rows included; returns the report."""
-    inputs = load_inputs(spec_columns, lov_lines, run_settings)
-    desc, generated = generate_all(spark, inputs, folder)
-    write_tables(spark, desc, break_quota(generated, desc, numbered_relationships(inputs.spec)), inputs.runs, folder)
-    return generation_report(desc, inputs.runs)
+    with without_time_zone(spark):
+        inputs = load_inputs(spec_columns, lov_lines, run_settings)
+        return generation_report(write_database(spark, inputs, folder), inputs.runs)
+
+
+def expected_rows(spark: SparkSession, spec_columns: DataFrame, lov_lines: DataFrame, run_settings: DataFrame,
+                  folder: str) -> DataFrame:
+    """(run_id, table_name, expected): the size of every table of the valid runs that have finished.
+
+    A child's size can depend on how many distinct tuples its parents hold, so
+    the tables are generated, under ``folder``, but not written as files.
+    """
+    with without_time_zone(spark):
+        inputs = load_inputs(spec_columns, lov_lines, run_settings)
+        inputs.runs = inputs.runs.where("last_status = 'finished'")
+        desc, _ = generate_all(spark, inputs, folder)
+        return desc.select("run_id", "table_name", F.col("row_count").alias("expected"))
 
 
 def generate_dirty_database(spark: SparkSession, spec_columns: DataFrame, lov_lines: DataFrame, run_settings: DataFrame,
                             folder: str) -> DataFrame:
     """Generate the runs that ask for some invalid rows, with a column that labels them; returns the counts injected."""
-    inputs = load_inputs(spec_columns, lov_lines, run_settings)
-    inputs.runs = inputs.runs.where(F.col("invalid_percent").between(1, 99))
-    desc, generated = generate_all(spark, inputs, folder)
-    rows = cut_lineage(break_quota(generated, desc, numbered_relationships(inputs.spec)))
-    write_tables(spark, desc, rows, inputs.runs, folder, labelled=True)
-    return injection_report(desc, rows)
+    with without_time_zone(spark):
+        inputs = load_inputs(spec_columns, lov_lines, run_settings)
+        inputs.runs = inputs.runs.where(F.col("invalid_percent").between(1, 99))
+        desc, generated = generate_all(spark, inputs, folder)
+        rows = cut_lineage(break_quota(generated, desc, numbered_relationships(inputs.spec)))
+        write_tables(spark, desc, rows, inputs.runs, folder, labelled=True)
+        return injection_report(desc, rows)
 
 
 def generate_child_of_existing(spark: SparkSession, parent: DataFrame, parent_col: str, tokens: DataFrame,
