@@ -26,7 +26,9 @@ from rowsmith.plans import children as CH
 from rowsmith.plans import exports as EX
 from rowsmith.plans import generate as GE
 from rowsmith.plans import readback as RB
-from rowsmith.session import cut_lineage, fresh_folder, sized_broadcast
+from rowsmith.plans import resume as RS
+from rowsmith.plans import rules as RU
+from rowsmith.session import cut_lineage, fresh_folder, lasting_folder, sized_broadcast, without_time_zone
 from rowsmith.sources import delimited as DL
 from rowsmith.sources import exports as XP
 from rowsmith.sources import lists as LS
@@ -430,6 +432,12 @@ def _generation_inputs(spark: SparkSession, folder: str) -> list[DataFrame]:
     return [read_table(spark, folder, t) for t in ("spec_columns", "lov_lines", "run_settings")]
 
 
+def generate_database_resume_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Finish the runs that stopped, failed or hung, writing only tables without a complete file."""
+    return RS.resume_runs(spark, *_generation_inputs(spark, folder), read_table(spark, folder, "export_files"),
+                          lasting_folder(spark, "generate_database_resume"))
+
+
 def generated_readback_job(spark: SparkSession, folder: str) -> DataFrame:
     """Read back all generated tables as written, and compare row counts and keys with the report."""
     return RB.generated_readback(spark, *_generation_inputs(spark, folder), fresh_folder(spark, "generated_readback"))
@@ -512,6 +520,21 @@ def export_type_check_job(spark: SparkSession, folder: str) -> DataFrame:
                                 config_load_job(spark, folder), SP.spec_load(read_table(spark, folder, "spec_columns")))
 
 
+def export_rule_check_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Exported records checked against the rules of their sheet; those that break one are quarantined with its name."""
+    with without_time_zone(spark):
+        spec, tokens = cut_lineage(_valid_spec(spark, folder)), cut_lineage(LS.lov_load(read_table(spark, folder, "lov_lines")))
+        files = read_table(spark, folder, "export_files").where("has_header and success_marker")
+        sheets = spec.select("sheet_id").distinct()
+        of_file = files.join(config_load_job(spark, folder).select("run_id", "sheet_id"), "run_id").join(sheets, "sheet_id", "left_semi")
+        records = cut_lineage(XP.parse_exports(files, read_table(spark, folder, "export_lines")).where("good").join(
+            sized_broadcast(of_file.select("file_id", "run_id", "sheet_id", "table_name")), "file_id"))
+        counts, broken = RU.check_records(records, RU.sheet_rules(spec, tokens), tokens)
+        records.select("file_id", "line_no", "run_id", "table_name", "raw_line").join(broken, ["file_id", "line_no"]).write.parquet(
+            fresh_folder(spark, "export_rule_check") + "/quarantine")
+        return counts
+
+
 def export_reconcile_job(spark: SparkSession, folder: str) -> DataFrame:
     """Rows that finished runs should have written against the records in their files."""
     return EX.export_reconcile(_export_records(spark, folder), read_table(spark, folder, "export_files"),

@@ -63,6 +63,15 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
     return f"{output_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def lasting_folder(spark: SparkSession, name: str) -> str:
+    """The folder of a job that goes on where its last call ended.
+
+    It stays the same as long as the session names an output root; without one
+    there is no place to come back to, and each call starts anew.
+    """
+    return f"{output_root(spark)}/{name}" if spark.conf.get(OUTPUT_ROOT_CONF, None) else fresh_folder(spark, name)
+
+
 @contextmanager
 def without_time_zone(spark: SparkSession) -> Iterator[None]:
     """Plans made and run inside format and parse timestamps as they stand, whatever the session's time zone."""
