@@ -24,13 +24,15 @@ SECONDS_PER_YEAR = V.NEAR_WINDOW_DAYS * V.SECONDS_PER_DAY
 
 def table_order(spec: DataFrame) -> DataFrame:
     """(sheet_id, table_name, level, parents): parents first, by dependency level."""
+    no_name = "\0"  # lines without a table name belong together, and joins need a value for them
+    spec = spec.withColumn("table_name", F.coalesce("table_name", F.lit(no_name)))
     nodes = spec.select("sheet_id", "table_name").distinct()
     edges = (spec.filter(F.col("parent_table").isNotNull() & (F.col("parent_table") != F.col("table_name")))
              .select("sheet_id", "table_name", "parent_table").distinct())
     levels = longest_path_levels(nodes, edges, "sheet_id", "table_name", "parent_table")
     parents = edges.groupBy("sheet_id", "table_name").agg(F.array_sort(F.collect_set("parent_table")).alias("parents"))
     return (levels.join(parents, ["sheet_id", "table_name"], "left")
-            .select("sheet_id", "table_name", "level",
+            .select("sheet_id", F.nullif("table_name", F.lit(no_name)).alias("table_name"), "level",
                     F.coalesce(F.col("parents"), F.array().cast("array<string>")).alias("parents")))
 
 
