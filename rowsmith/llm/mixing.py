@@ -116,7 +116,8 @@ def mix_sources(docs: DataFrame, targets: DataFrame | None = None, key: str = "d
         F.pmod(F.xxhash64(F.lit("shard"), "source", "slot"), F.lit(shards)).alias("shard"),
         F.coalesce(words, F.lit(BLOCK_WORDS)).alias("words"))
     used = F.least(F.col("n_words"), F.col("words") - F.col("in_block"))
-    taken = (slots.join(pieces, ["source_key", "block"]).where("in_block < words")
+    # Spark judges the slots by the few rows they unfold from and would broadcast them all.
+    taken = (slots.hint("merge").join(pieces, ["source_key", "block"]).where("in_block < words")
              .select("shard", key, "turn", "first_word", used.alias("n_words")))
     return sizes, targets, taken
 
