@@ -1,11 +1,14 @@
 """Jaccard self-join of documents on word shingles, and the groups that its links form.
 
 Two sets that are similar enough share an element among the first few of each,
-whatever the order of the elements.  Several orders are used: a pair is
-compared only if it passes under all of them.  The orders put elements first
-that fall into sparsely filled buckets of a hashed count over all documents,
-each order with buckets of its own, so passages that many documents share come
-last.  The counts only decide the order; the result does not depend on them.
+whatever the order of the elements.  Two orders are used.  Under the first one,
+sets meet that share an element.  Under the second one, the pairs found are
+tested: what their first elements have in common, and what can still follow,
+must allow enough common elements in all.  Only pairs that pass are compared.
+The orders put elements first that fall into sparsely filled buckets of a
+hashed count over all documents, each order with buckets of its own, so
+passages that many documents share come last.  The counts only decide the
+order; the result does not depend on them.
 
 Documents with equal sets are compared once.  Elements shared by many sets are
 handled in blocks inside tasks, which return one link per document at most.
@@ -14,13 +17,14 @@ handled in blocks inside tasks, which return one link per document at most.
 from __future__ import annotations
 
 import hashlib
-from typing import Iterator
+from typing import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowsmith.llm.bitmaps import bitmap, held_in
 from rowsmith.llm.components import connected_components, in_block_pairs, star_links
 from rowsmith.session import cut_lineage
 from rowsmith.sources.tables import read_table
@@ -94,27 +98,55 @@ def bucket_counts(docs: DataFrame, words: int) -> np.ndarray:
 
 
 def first_elements(docs: DataFrame, counts: np.ndarray, percent: int, words: int) -> DataFrame:
-    """(doc_id, n, digest, firsts): each document's set size, digest, and first elements under every order."""
+    """Each document's set size ``n``, ``digest``, and first elements under both orders.
+
+    ``firsts`` has those of the first order.  ``tested`` has 32 bits of each of
+    the second order's, and ``last`` tells how far in that order they reach.
+    """
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, digests, firsts = [], [], []
+            sizes, digests, firsts, tested, reach = [], [], [], [], []
             for text in batch.column(1):
                 hashes = shingle_hashes(text.as_py(), words)
                 n = len(hashes)
-                take = n - -(-percent * n // 100) + 1 if n else 0
-                rows = []
+                take = n - _least_common(n, percent) + 1 if n else 0
+                chosen = []
                 for order in range(ORDERS):
-                    place = np.lexsort((_mixed(hashes, order + 1), counts[order][_bucket(hashes, order)]))[:take]
-                    rows.append(hashes[place].view(np.int64))
+                    often, mixed = counts[order][_bucket(hashes, order)], _mixed(hashes, order + 1)
+                    place = np.lexsort((mixed, often))[:take]
+                    chosen.append(hashes[place])
                 sizes.append(n)
                 digests.append(hashlib.blake2b(hashes.tobytes(), digest_size=16).digest())
-                firsts.append(rows)
+                firsts.append(chosen[0].view(np.int64))
+                tested.append(chosen[1].astype(np.uint32).tobytes())
+                reach.append(min(int(often[place[-1]]), (1 << 31) - 1) << 32 | int(mixed[place[-1]]) >> 32 if n else 0)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
-                 pa.array(firsts, pa.list_(pa.list_(pa.int64())))], ["doc_id", "n", "digest", "firsts"])
+                [batch.column(0), pa.array(sizes, pa.int32()), pa.array(digests, pa.binary()),
+                 pa.array(firsts, pa.list_(pa.int64())), pa.array(tested, pa.binary()), pa.array(reach, pa.int64())],
+                ["doc_id", "n", "digest", "firsts", "tested", "last"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        sketch, "doc_id bigint, n bigint, digest binary, firsts array<array<bigint>>")
+        sketch, "doc_id bigint, n int, digest binary, firsts array<bigint>, tested binary, last bigint")
+
+
+def _least_common(n: int, percent: int) -> int:
+    """The fewest elements that a set of ``n`` has in common with a similar one."""
+    return -(-percent * n // 100)
+
+
+def may_link(percent: int) -> Callable[..., Column]:
+    """Whether two sets can be similar, judged by ``n``, ``tested`` and ``last`` of one and of the other."""
+    @F.arrow_udf("boolean")
+    def possible(*columns: pa.Array) -> pa.Array:
+        found = []
+        for n, x, end, m, y, other_end in zip(*(c.to_pylist() for c in columns)):
+            # Any further common element comes after the first elements of the set whose first elements end earlier.
+            after, other_after = _least_common(n, percent) - 1, _least_common(m, percent) - 1
+            rest = after if end < other_end else other_after if end > other_end else max(after, other_after)
+            common = int(np.isin(np.frombuffer(x, np.uint32), np.frombuffer(y, np.uint32)).sum())
+            found.append((100 + percent) * (common + rest) >= percent * (n + m))
+        return pa.array(found, pa.bool_())
+    return possible
 
 
 def common_elements(sets: list[np.ndarray]) -> np.ndarray:
@@ -141,7 +173,8 @@ def similar_groups(docs: DataFrame, percent: int = 90, words: int = 3) -> DataFr
 
     Documents link when 100 x common shingles >= ``percent`` x all their
     shingles; a component is named by its smallest doc_id.  A document without
-    words links with nothing.  Rows that repeat a doc_id each get a row.
+    words links with nothing.  doc_id should be unique: rows that repeat one
+    each get a row, but are compared by the text of any of them.
     """
     docs = docs.select("doc_id", "text")
     counts = bucket_counts(docs, words)
@@ -150,34 +183,30 @@ def similar_groups(docs: DataFrame, percent: int = 90, words: int = 3) -> DataFr
     classes = sketched.where("n > 0").groupBy("digest").agg(F.min("doc_id").alias("class"))
     chosen = sketched.join(classes, [sketched.digest == classes.digest, sketched.doc_id == classes["class"]], "left_semi")
     # Dealt by element once; counting and joining both use that.
-    elements = (chosen.select(F.col("doc_id").alias("id"), F.col("n").cast("int").alias("n"), F.posexplode("firsts"))
-                .select("id", "n", F.explode(F.transform("col", lambda e: F.struct(F.col("pos").cast("byte").alias("order"), e.alias("element")))))
-                .select("id", "n", "col.*").repartition("order", "element"))
-    shared = elements.groupBy("order", "element").agg(F.count("*").alias("size")).where("size > 1")
-    shared = cut_lineage(elements.join(shared.hint("merge"), ["order", "element"]))
+    elements = (chosen.select(F.col("doc_id").alias("id"), "n", F.explode("firsts").alias("element"))
+                .repartition("element"))
+    shared = elements.groupBy("element").agg(F.count("*").alias("size")).where("size > 1")
+    shared = cut_lineage(elements.join(shared.hint("merge"), "element"))
 
     few, many = shared.where(F.col("size") <= PAIRED), shared.where(F.col("size") > PAIRED)
-    a = few.select("order", "element", F.col("id").alias("a"), F.col("n").alias("n_a"))
-    b = few.select("order", "element", F.col("id").alias("b"), F.col("n").alias("n_b"))
-    order_bit = F.call_function("shiftleft", F.lit(1), F.col("order"))
-    near_size = (F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
-    pairs = (a.join(b, ["order", "element"]).where((F.col("a") < F.col("b")) & near_size)
-             .groupBy("a", "b").agg(F.bit_or(order_bit).alias("seen"))
-             .where(F.col("seen").bitwiseAND(1) == 1))
-    # Under an order in which both have much shared elements, the pair may share one of those.
-    blurred = many.groupBy("id").agg(F.bit_or(order_bit).alias("blurred"))
-    pairs = (pairs.join(blurred.select(F.col("id").alias("a"), F.col("blurred").alias("of_a")), "a", "left")
-             .join(blurred.select(F.col("id").alias("b"), F.col("blurred").alias("of_b")), "b", "left"))
-    both = F.coalesce("of_a", F.lit(0)).bitwiseAND(F.coalesce("of_b", F.lit(0)))
-    pairs = cut_lineage(pairs.where(F.col("seen").bitwiseOR(both) == (1 << ORDERS) - 1).select("a", "b"))
-    many = many.where(F.col("order") == 0)
+    a = few.select("element", F.col("id").alias("a"), F.col("n").alias("n_a"))
+    b = few.select("element", F.col("id").alias("b"), F.col("n").alias("n_b"))
+    near_size = F.least("n_a", "n_b").cast("bigint") * 100 >= F.greatest("n_a", "n_b").cast("bigint") * percent
+    pairs = cut_lineage(a.join(b, "element").where((F.col("a") < F.col("b")) & near_size).select("a", "b").distinct())
+    sides = [sketched.select(F.col("doc_id").alias(x), *(F.col(c).alias(f"{c}_{x}") for c in ("n", "tested", "last")))
+             for x in "ab"]
+    pairs = cut_lineage(pairs.join(sides[0], "a").join(sides[1], "b")
+                        .where(may_link(percent)("n_a", "tested_a", "last_a", "n_b", "tested_b", "last_b"))
+                        .select("a", "b").distinct())
 
     @F.arrow_udf("binary")
     def full_set(texts: pa.Array) -> pa.Array:
         return pa.array([shingle_hashes(t.as_py(), words).tobytes() for t in texts], pa.binary())
 
     needed = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).union(many.select("id")).distinct()
-    sets = cut_lineage(docs.join(needed, "doc_id").dropDuplicates(["doc_id"])
+    # The bitmap keeps most other texts out of the join's shuffle.
+    hashed = F.xxhash64("doc_id")
+    sets = cut_lineage(docs.where(held_in(bitmap(needed.select(hashed.alias("hash"))))(hashed)).join(needed, "doc_id").dropDuplicates(["doc_id"])
                        .select(F.col("doc_id").alias("id"), full_set("text").alias("elements")))
 
     @F.arrow_udf("boolean")
@@ -208,7 +237,7 @@ def similar_groups(docs: DataFrame, percent: int = 90, words: int = 3) -> DataFr
     named = (classes.join(groups, classes["class"] == groups.node, "left")
              .select("digest", F.coalesce("component", "class").alias("component")))
     return (sketched.select("doc_id", "n", "digest").join(named, "digest", "left")
-            .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id")))
+            .select("doc_id", F.col("n").cast("bigint").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id")))
 
 
 def similar_documents_job(spark: SparkSession, folder: str) -> DataFrame:
