@@ -23,6 +23,7 @@ from rowsmith.operators import violations as VI
 from rowsmith.operators.indexing import expand_ranges
 from rowsmith.plans import catalog as CA
 from rowsmith.plans import children as CH
+from rowsmith.plans import columns as CO
 from rowsmith.plans import exports as EX
 from rowsmith.plans import generate as GE
 from rowsmith.plans import readback as RB
@@ -489,6 +490,15 @@ def gen_default_job(spark: SparkSession, folder: str) -> DataFrame:
         .withColumn("ok", F.col("value").isNotNull())
 
 
+def add_columns_job(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED, anchor: str = ANCHOR) -> DataFrame:
+    """Every employee id with the generated columns of the widest table that a valid sheet describes."""
+    loaded = cut_lineage(SP.spec_load(read_table(spark, folder, "spec_columns")))
+    spec = cut_lineage(CO.widest_table(SP.valid_spec(loaded, SP.spec_validate(loaded))))
+    tokens = cut_lineage(LS.lov_load(read_table(spark, folder, "lov_lines")))
+    ids = _employee_ids(spark, folder).withColumnRenamed("emp_id", "row_id")
+    return CO.add_columns(ids, "row_id", spec, tokens, seed, anchor)
+
+
 def export_completeness_job(spark: SparkSession, folder: str) -> DataFrame:
     """Per run: tables its sheet defines against files it wrote and finished."""
     runs = config_load_job(spark, folder)
