@@ -182,10 +182,10 @@ def similar_groups(docs: DataFrame, percent: int = 90, words: int = 3) -> DataFr
     # One document stands for all with an equal set.
     classes = sketched.where("n > 0").groupBy("digest").agg(F.min("doc_id").alias("class"))
     chosen = sketched.join(classes, [sketched.digest == classes.digest, sketched.doc_id == classes["class"]], "left_semi")
-    # Dealt by element once; counting and joining both use that.
+    # Dealt by element once: counting reads the same columns as the join, so that Spark reuses the exchange.
     elements = (chosen.select(F.col("doc_id").alias("id"), "n", F.explode("firsts").alias("element"))
                 .repartition("element"))
-    shared = elements.groupBy("element").agg(F.count("*").alias("size")).where("size > 1")
+    shared = elements.groupBy("element").agg(F.expr("count(id, n)").alias("size")).where("size > 1")
     shared = cut_lineage(elements.join(shared.hint("merge"), "element"))
 
     few, many = shared.where(F.col("size") <= PAIRED), shared.where(F.col("size") > PAIRED)
@@ -218,9 +218,8 @@ def similar_groups(docs: DataFrame, percent: int = 90, words: int = 3) -> DataFr
             found.append(100 * common >= percent * (len(x) + len(y) - common))
         return pa.array(found, pa.bool_())
 
-    links = (pairs.join(sets.select(F.col("id").alias("a"), F.col("elements").alias("of_a")), "a")
-             .join(sets.select(F.col("id").alias("b"), F.col("elements").alias("of_b")), "b")
-             .where(linked("of_a", "of_b")).select("a", "b"))
+    links = (pairs.join(sets.alias("x"), F.col("a") == F.col("x.id")).join(sets.alias("y"), F.col("b") == F.col("y.id"))
+             .where(linked("x.elements", "y.elements")).select("a", "b"))
 
     def links_in_blocks(table: pa.Table) -> pa.Table:
         ids = table.column("id").to_numpy()
