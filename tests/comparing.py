@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import io
+from contextlib import redirect_stdout
+
 import duckdb
 
 
@@ -18,3 +21,10 @@ def duck(folder: str, sql: str, tables: list[str]):
 def spark_rows(df):
     """Rows of a Spark frame as sorted tuples."""
     return sorted((tuple(r) for r in df.collect()), key=repr)
+
+
+def plan_text(df) -> str:
+    """The physical plan of ``df`` with the columns that each step reads."""
+    with redirect_stdout(io.StringIO()) as out:
+        df.explain("formatted")
+    return out.getvalue()
