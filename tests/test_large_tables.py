@@ -49,3 +49,10 @@ def shuffled_columns(df) -> list[str]:
 def test_column_specs_are_not_shuffled_with_the_rows(small_database):
     found = [c for frame in small_database[3] for c in shuffled_columns(frame)]
     assert any("_idx1#" in c for c in found) and not any(re.search(r"\bcolumns#", c) for c in found)
+
+
+def test_repeated_values_are_shuffled_without_their_rows(small_database):
+    inputs, desc, rows, *_ = small_database
+    found = [c for c in shuffled_columns(break_quota(rows, desc, generate.numbered_relationships(inputs.spec))) if "donor#" in c]
+    # The rows that get a value are whole, those that give it aren't.
+    assert len(found) == 2 and sum("values#" in c for c in found) == 1
