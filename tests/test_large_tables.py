@@ -56,3 +56,11 @@ def test_repeated_values_are_shuffled_without_their_rows(small_database):
     found = [c for c in shuffled_columns(break_quota(rows, desc, generate.numbered_relationships(inputs.spec))) if "donor#" in c]
     # The rows that get a value are whole, those that give it aren't.
     assert len(found) == 2 and sum("values#" in c for c in found) == 1
+
+
+def test_written_lines_are_parsed_once(shuffling, small_database):
+    inputs, desc, rows, _, folder = small_database
+    generate.write_tables(shuffling, desc, rows, inputs.runs, folder)
+    records = readback.read_written(shuffling, folder, desc, inputs.runs)
+    assert "regexp_extract_all" not in plan_text(records)
+    assert records.count() == rows.count()
