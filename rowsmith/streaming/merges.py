@@ -4,8 +4,8 @@ Each job reads a table as a file stream and handles every micro-batch with
 ``foreachBatch``.  A batch's output is written to ``batch_id=<id>`` folders
 with overwrite, so a batch replayed after a restart replaces its own output
 and nothing is written twice; the checkpoint folder makes Spark resume from
-the last committed batch.  Stateful counts use Spark's own streaming
-aggregation state, which is restored from the checkpoint as well.
+the last committed batch.  Counts are kept as the counts of each batch, which
+add up when the table is read, so a batch costs no more the more came before it.
 """
 
 from __future__ import annotations
@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from rowsmith.operators.latest import latest_rows
 from rowsmith.operators.relations import label_references
 
-# Files read per micro-batch.
-FILES_PER_BATCH = 1
+# Bytes of files read per micro-batch; a larger file is a batch of its own.
+BYTES_PER_BATCH = 1 << 30
 
 
 def file_stream(spark: SparkSession, path: str, schema) -> DataFrame:
@@ -29,16 +29,15 @@ def file_stream(spark: SparkSession, path: str, schema) -> DataFrame:
     A table stored as a single file is streamed from its folder with a file
     name filter, since a file stream watches folders.
     """
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", FILES_PER_BATCH)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", BYTES_PER_BATCH)
     if os.path.isdir(path) or "://" in path:
         return reader.parquet(path)
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
 
 
-def run_until_caught_up(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str,
-                        output_mode: str = "append") -> None:
+def run_until_caught_up(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str) -> None:
     """Process everything available now through ``handle`` and stop."""
-    query = (stream.writeStream.outputMode(output_mode).foreachBatch(handle)
+    query = (stream.writeStream.foreachBatch(handle)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
 
@@ -76,12 +75,12 @@ def route_by_reference(stream: DataFrame, child_col: str, parent: DataFrame, par
     run_until_caught_up(stream, handle, checkpoint)
 
 
-def keep_aggregate(aggregated: DataFrame, target: str, checkpoint: str) -> None:
-    """Write the complete result of a streaming aggregation after every batch."""
+def keep_summaries(stream: DataFrame, summarise: Callable[[DataFrame], DataFrame], target: str, checkpoint: str) -> None:
+    """Add ``summarise`` of each batch's rows to the table ``target``; its readers below put the batches together."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(_batch_folder(target, batch_id))
 
-    run_until_caught_up(aggregated, handle, checkpoint, output_mode="complete")
+    run_until_caught_up(stream, handle, checkpoint)
 
 
 def read_newest(spark: SparkSession, target: str) -> DataFrame:

@@ -64,3 +64,15 @@ def test_written_lines_are_parsed_once(shuffling, small_database):
     records = readback.read_written(shuffling, folder, desc, inputs.runs)
     assert "regexp_extract_all" not in plan_text(records)
     assert records.count() == rows.count()
+
+
+def test_batches_write_their_own_counts_only(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(merges, "BYTES_PER_BATCH", 1)
+    for i in range(3):
+        spark.createDataFrame([(1, 10 * i + k) for k in range(3)] + [(1, 0), (None, 5)], "dept_id int, emp_id bigint").coalesce(1) \
+            .write.mode("append").parquet(f"{tmp_path}/in")
+    stream = merges.file_stream(spark, f"{tmp_path}/in", "dept_id int, emp_id bigint")
+    merges.keep_summaries(stream, merges.summarise_headcount, f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+    batches = glob.glob(f"{tmp_path}/out/batch_id=*")
+    assert len(batches) == 3 and all(spark.read.parquet(b).count() <= 5 for b in batches)
+    assert sorted(map(tuple, merges.read_headcount(spark, f"{tmp_path}/out").collect()), key=str) == [(1, 12, 9), (None, 3, 1)]
