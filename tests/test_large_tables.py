@@ -76,3 +76,13 @@ def test_batches_write_their_own_counts_only(spark, tmp_path, monkeypatch):
     batches = glob.glob(f"{tmp_path}/out/batch_id=*")
     assert len(batches) == 3 and all(spark.read.parquet(b).count() <= 5 for b in batches)
     assert sorted(map(tuple, merges.read_headcount(spark, f"{tmp_path}/out").collect()), key=str) == [(1, 12, 9), (None, 3, 1)]
+
+
+def test_late_submissions_replace_nothing(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(merges, "BYTES_PER_BATCH", 1)
+    schema = "run_id bigint, attempt int, status string, submitted_at timestamp_ntz"
+    for attempt, status in ((2, "finished"), (1, "failed")):
+        spark.createDataFrame([(7, attempt, status, None)], schema).coalesce(1).write.mode("append").parquet(f"{tmp_path}/in")
+    stream = merges.file_stream(spark, f"{tmp_path}/in", schema)
+    merges.keep_summaries(stream, merges.summarise_submissions, f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+    assert [tuple(r) for r in merges.read_run_status(spark, f"{tmp_path}/out").collect()] == [(7, 2, "finished", None, 2)]
