@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from rowsmith.operators.latest import latest_rows
 from rowsmith.operators.relations import label_references
+from rowsmith.session import cut_lineage
 
 # Bytes of files read per micro-batch; a larger file is a batch of its own.
 BYTES_PER_BATCH = 1 << 30
@@ -67,6 +68,8 @@ def read_latest(spark: SparkSession, target: str, key: list[str], time_col: str,
 def route_by_reference(stream: DataFrame, child_col: str, parent: DataFrame, parent_col: str, target: str,
                        checkpoint: str) -> None:
     """Label each batch's rows by their parent key; valid rows to one table, the rest to quarantine."""
+    parent = cut_lineage(parent.select(parent_col).distinct())
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         labelled = label_references(batch, child_col, parent, parent_col)
         labelled = labelled.withColumn("table", F.when(F.col("verdict") == "valid", "valid").otherwise("quarantine"))
@@ -78,32 +81,29 @@ def route_by_reference(stream: DataFrame, child_col: str, parent: DataFrame, par
 def keep_summaries(stream: DataFrame, summarise: Callable[[DataFrame], DataFrame], target: str, checkpoint: str) -> None:
     """Add ``summarise`` of each batch's rows to the table ``target``; its readers below put the batches together."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_folder(target, batch_id))
+        summarise(batch).write.mode("overwrite").parquet(_batch_folder(target, batch_id))
 
     run_until_caught_up(stream, handle, checkpoint)
 
 
-def read_newest(spark: SparkSession, target: str) -> DataFrame:
-    """Rows of the newest batch folder under ``target``."""
-    df = spark.read.parquet(target)
-    newest = df.agg(F.max("batch_id")).first()[0]
-    return df.filter(F.col("batch_id") == newest).drop("batch_id")
+def summarise_submissions(rows: DataFrame) -> DataFrame:
+    """Per run, its current submission among ``rows`` and their number."""
+    return rows.groupBy("run_id").agg(F.max(F.struct("attempt", "submitted_at", "status")).alias("best"),
+                                      F.count(F.lit(1)).alias("submissions"))
 
 
-def run_status_stream(stream: DataFrame) -> DataFrame:
-    """Current status per run from a stream of submissions, as a streaming aggregation."""
-    best = F.max(F.struct("attempt", "submitted_at", "status")).alias("_best")
-    return stream.groupBy("run_id").agg(best, F.count(F.lit(1)).alias("submissions")).select(
-        "run_id", F.col("_best.attempt").alias("attempt"), F.col("_best.status").alias("status"),
-        F.col("_best.submitted_at").alias("submitted_at"), F.col("submissions").cast("bigint"))
+def read_run_status(spark: SparkSession, target: str) -> DataFrame:
+    """Current status per run from the summaries of all batches."""
+    runs = spark.read.parquet(target).groupBy("run_id").agg(F.max("best").alias("best"), F.sum("submissions").alias("submissions"))
+    return runs.select("run_id", "best.attempt", "best.status", "best.submitted_at", "submissions")
 
 
-def headcount_pairs_stream(stream: DataFrame) -> DataFrame:
-    """Rows per (dept_id, emp_id) from a stream of employee loads, as a streaming aggregation."""
-    return stream.groupBy("dept_id", "emp_id").agg(F.count(F.lit(1)).alias("rows"))
+def summarise_headcount(rows: DataFrame) -> DataFrame:
+    """Rows per (dept_id, emp_id)."""
+    return rows.groupBy("dept_id", "emp_id").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def headcount_from_pairs(pairs: DataFrame) -> DataFrame:
-    """(dept_id, row_count, employees) from per-(dept, employee) row counts."""
-    return pairs.groupBy("dept_id").agg(F.sum("rows").cast("bigint").alias("row_count"),
-                                        F.count(F.lit(1)).cast("bigint").alias("employees"))
+def read_headcount(spark: SparkSession, target: str) -> DataFrame:
+    """(dept_id, row_count, employees) from the summaries of all batches."""
+    pairs = spark.read.parquet(target).groupBy("dept_id", "emp_id").agg(F.sum("rows").alias("rows"))
+    return pairs.groupBy("dept_id").agg(F.sum("rows").alias("row_count"), F.count(F.lit(1)).alias("employees"))

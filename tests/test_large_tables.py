@@ -86,3 +86,14 @@ def test_late_submissions_replace_nothing(spark, tmp_path, monkeypatch):
     stream = merges.file_stream(spark, f"{tmp_path}/in", schema)
     merges.keep_summaries(stream, merges.summarise_submissions, f"{tmp_path}/out", f"{tmp_path}/checkpoint")
     assert [tuple(r) for r in merges.read_run_status(spark, f"{tmp_path}/out").collect()] == [(7, 2, "finished", None, 2)]
+
+
+def test_small_files_are_checked_in_one_batch(spark, tmp_path):
+    for i in range(3):
+        spark.createDataFrame([(i,)], "dept_id int").coalesce(1).write.mode("append").parquet(f"{tmp_path}/in")
+    parent = spark.createDataFrame([(1,), (1,), (None,)], "dept_id int")
+    stream = merges.file_stream(spark, f"{tmp_path}/in", "dept_id int")
+    merges.route_by_reference(stream, "dept_id", parent, "dept_id", f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+    assert len(glob.glob(f"{tmp_path}/out/batch_id=*")) == 1
+    found = spark.read.parquet(f"{tmp_path}/out").select("dept_id", "verdict").collect()
+    assert sorted(map(tuple, found)) == [(0, "orphan"), (1, "valid"), (2, "orphan")]
