@@ -1,12 +1,13 @@
 """Profiles and checks of existing tables, as input to writing a spec.
 
-Every profile is a single aggregation pass per table (partial aggregation
-map-side) followed by an unpivot of one small row, so a column or key that
-holds most of the rows does not concentrate work on one task.
+Every profile aggregates map-side first, so a column or key that holds most of
+the rows does not concentrate work on one task.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -92,21 +93,15 @@ def column_profile(df: DataFrame, table_name: str) -> DataFrame:
     ``distinct`` counts exact distinct non-null values; ``unique`` is true when
     no non-null value occurs twice; lengths are in code points, strings only.
     """
-    aggs = []
+    columns = []
     for field in df.schema.fields:
-        c = F.col(f"`{field.name}`")
-        aggs.append(F.count_distinct(c).cast("bigint").alias(f"{field.name}__distinct"))
-        aggs.append(F.count(c).cast("bigint").alias(f"{field.name}__nonnull"))
-        if isinstance(field.dataType, StringType):
-            aggs.append(F.min(F.char_length(c)).cast("int").alias(f"{field.name}__min_length"))
-            aggs.append(F.max(F.char_length(c)).cast("int").alias(f"{field.name}__max_length"))
-        else:
-            aggs.append(F.lit(None).cast("int").alias(f"{field.name}__min_length"))
-            aggs.append(F.lit(None).cast("int").alias(f"{field.name}__max_length"))
-    one = df.agg(*aggs)
-    for name in df.columns:
-        one = one.withColumn(f"{name}__unique", F.col(f"{name}__distinct") == F.col(f"{name}__nonnull"))
-    return _unpivot(one, table_name, df.columns, ["distinct", "unique", "min_length", "max_length"])
+        # Grouped column by column: one aggregate over all of them would hold a row for each value of each column.
+        values = df.select(F.col(f"`{field.name}`").alias("value")).where("value is not null").groupBy("value").agg(F.count("*").alias("n"))
+        length = (F.char_length("value") if isinstance(field.dataType, StringType) else F.lit(None)).cast("int")
+        columns.append(values.agg(F.count("*").alias("distinct"), (F.coalesce(F.max("n"), F.lit(1)) == 1).alias("unique"),
+                                  F.min(length).alias("min_length"), F.max(length).alias("max_length"))
+                       .select(F.lit(table_name).alias("table_name"), F.lit(field.name).alias("column_name"), "*"))
+    return reduce(DataFrame.unionAll, columns)
 
 
 def approx_distinct_profile(df: DataFrame, lg_config_k: int = HLL_LG_CONFIG_K) -> DataFrame:

@@ -66,6 +66,14 @@ def test_written_lines_are_parsed_once(shuffling, small_database):
     assert records.count() == rows.count()
 
 
+def test_profile_holds_one_column_at_a_time(spark):
+    rows = spark.createDataFrame([(1, "a", None), (2, "a", None), (None, "\U0001f600b", None)], "n int, `a.b` string, none string")
+    profile = profiles.column_profile(rows, "t")
+    assert "Expand" not in plan_text(profile)
+    assert [tuple(r) for r in profile.collect()] == [
+        ("t", "n", 2, True, None, None), ("t", "a.b", 2, False, 1, 2), ("t", "none", 0, True, None, None)]
+
+
 def test_batches_write_their_own_counts_only(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(merges, "BYTES_PER_BATCH", 1)
     for i in range(3):
