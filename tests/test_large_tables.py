@@ -58,6 +58,15 @@ def test_repeated_values_are_shuffled_without_their_rows(small_database):
     assert len(found) == 2 and sum("values#" in c for c in found) == 1
 
 
+def test_sizes_need_only_what_children_refer_to(shuffling, small_database, tmp_path):
+    inputs, desc, *_ = small_database
+    same, rows = generate.generate_all(shuffling, inputs, str(tmp_path), referred_only=True)
+    sizes = [sorted(map(tuple, d.select("run_id", "table_name", "row_count").collect())) for d in (desc, same)]
+    assert sizes[0] == sizes[1] and len(sizes[0]) == 10
+    held = rows.groupBy("table_name").agg(F.max(F.size("values"))).collect()
+    assert sorted(map(tuple, held)) == [("Dept", 1), ("Site", 1)]
+
+
 def test_written_lines_are_parsed_once(shuffling, small_database):
     inputs, desc, rows, _, folder = small_database
     generate.write_tables(shuffling, desc, rows, inputs.runs, folder)
