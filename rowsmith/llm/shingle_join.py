@@ -36,6 +36,8 @@ PAIRED = 60
 BLOCK = 500
 # Columns of the matrix that counts common elements, at a time.
 COLUMNS = 4096
+# Texts whose shingles are counted at a time; a batch from Spark may hold many more.
+COUNTED = 500
 
 _POWER = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_POWER), -1, 1 << 64))
@@ -77,15 +79,22 @@ def _bucket(hashes: np.ndarray, order: int) -> np.ndarray:
     return (hashes >> np.uint64(BUCKET_BITS * order) & np.uint64((1 << BUCKET_BITS) - 1)).astype(np.int64)
 
 
+def count_buckets(texts: pa.Array, words: int) -> np.ndarray:
+    """How many shingles of ``texts`` fall into each bucket of each order; some texts' hashes are held at a time."""
+    total = np.zeros((ORDERS, 1 << BUCKET_BITS), np.int64)
+    for start in range(0, len(texts), COUNTED):
+        together = np.concatenate([shingle_hashes(t.as_py(), words) for t in texts.slice(start, COUNTED)])
+        for order in range(ORDERS):
+            total[order] += np.bincount(_bucket(together, order), minlength=1 << BUCKET_BITS)
+    return total
+
+
 def bucket_counts(docs: DataFrame, words: int) -> np.ndarray:
     """How many documents' shingles fall into each bucket of each order; its size is fixed by BUCKET_BITS."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((ORDERS, 1 << BUCKET_BITS), np.int64)
         for batch in batches:
-            sets = [shingle_hashes(t.as_py(), words) for t in batch.column(0)]
-            together = np.concatenate([np.zeros(0, np.uint64), *sets])
-            for order in range(ORDERS):
-                total[order] += np.bincount(_bucket(together, order), minlength=1 << BUCKET_BITS)
+            total += count_buckets(batch.column(0), words)
         flat = total.reshape(-1)
         used = np.flatnonzero(flat)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(flat[used])], ["bucket", "n"])
