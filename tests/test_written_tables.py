@@ -43,6 +43,8 @@ def test_written_tables_read_back_in_every_encoding(spark, tmp_path):
              for r in readback.generated_readback(spark, *inputs, str(tmp_path / "a")).collect()}
     sizes = {"Site": 5, "Dept": 4, "Emp": 30, "Badge": 9, "Note": 30}
     assert found == {(run, table): (n, n, None if table == "Note" else 0, True) for run in (0, 1, 2, 9) for table, n in sizes.items()}
+    # So few rows are worth one task, not one for each shuffle partition.
+    assert len(glob.glob(f"{tmp_path}/a/rows/level=0/part-*")) == 1
     # A time that clocks skip in some zones is still a time.
     zone = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
