@@ -10,13 +10,17 @@ hashed count over all documents, each order with buckets of its own, so
 passages that many documents share come last.  The counts only decide the
 order; the result does not depend on them.
 
-Documents with equal sets are compared once.  Elements shared by many sets are
-handled in blocks inside tasks, which return one link per document at most.
+Documents with equal sets are compared once.  Sets that share an element with
+many others are compared in blocks inside tasks, which return one link per
+document at most.  Near copies share many such elements, so sets that these
+connect form one group, in which each pair of blocks is compared only once.
+Texts are moved rather than their sets, which are larger.
 """
 
 from __future__ import annotations
 
 import hashlib
+from functools import lru_cache
 from typing import Callable, Iterator
 
 import numpy as np
@@ -44,6 +48,12 @@ _INVERSE = np.uint64(pow(int(_POWER), -1, 1 << 64))
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
 
 
+@lru_cache(maxsize=64)
+def _powers(base: int, bits: int) -> np.ndarray:
+    """The powers of ``base`` from 0 to 2 ** ``bits``, modulo 2 ** 64."""
+    return np.concatenate([np.ones(1, np.uint64), np.cumprod(np.full(1 << bits, base, np.uint64))])
+
+
 def _mixed(values: np.ndarray, seed: int = 0) -> np.ndarray:
     values = (values ^ np.uint64(seed * 0x5851F42D + 1)) * _MIX
     return (values ^ (values >> np.uint64(29))) * _POWER ^ (values >> np.uint64(32))
@@ -67,9 +77,9 @@ def shingle_hashes(text: str | None, words: int = 3) -> np.ndarray:
     for i in range(0, len(starts), 50_000):  # bounds the memory for very long texts
         first, last = starts[i:i + 50_000], ends[i:i + 50_000]
         piece = data[first[0]:last[-1]]
-        powers = np.cumprod(np.full(len(piece), _POWER))
+        bits = len(piece).bit_length()
+        powers, back = _powers(int(_POWER), bits)[1:len(piece) + 1], _powers(int(_INVERSE), bits)
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((piece + np.uint64(1)) * powers)])
-        back = np.concatenate([np.ones(1, np.uint64), np.cumprod(np.full(len(piece), _INVERSE))])
         first, last = first - first[0], last - first[0]
         found.append(_mixed((sums[last] - sums[first]) * back[first]))
     return np.unique(np.concatenate(found))
@@ -109,7 +119,7 @@ def bucket_counts(docs: DataFrame, words: int) -> np.ndarray:
 def first_elements(docs: DataFrame, counts: np.ndarray, percent: int, words: int) -> DataFrame:
     """Each document's set size ``n``, ``digest``, and first elements under both orders.
 
-    ``firsts`` has those of the first order.  ``tested`` has 32 bits of each of
+    ``firsts`` has those of the first order.  ``tested`` has 16 bits of each of
     the second order's, and ``last`` tells how far in that order they reach.
     """
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,7 +137,7 @@ def first_elements(docs: DataFrame, counts: np.ndarray, percent: int, words: int
                 sizes.append(n)
                 digests.append(hashlib.blake2b(hashes.tobytes(), digest_size=16).digest())
                 firsts.append(chosen[0].view(np.int64))
-                tested.append(chosen[1].astype(np.uint32).tobytes())
+                tested.append(chosen[1].astype(np.uint16).tobytes())
                 reach.append(min(int(often[place[-1]]), (1 << 31) - 1) << 32 | int(mixed[place[-1]]) >> 32 if n else 0)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int32()), pa.array(digests, pa.binary()),
@@ -144,7 +154,10 @@ def _least_common(n: int, percent: int) -> int:
 
 
 def may_link(percent: int) -> Callable[..., Column]:
-    """Whether two sets can be similar, judged by ``n``, ``tested`` and ``last`` of one and of the other."""
+    """Whether two sets can be similar, judged by ``n``, ``tested`` and ``last`` of one and of the other.
+
+    Elements that agree in 16 bits only count as common, so no similar pair fails.
+    """
     @F.arrow_udf("boolean")
     def possible(*columns: pa.Array) -> pa.Array:
         found = []
@@ -152,7 +165,7 @@ def may_link(percent: int) -> Callable[..., Column]:
             # Any further common element comes after the first elements of the set whose first elements end earlier.
             after, other_after = _least_common(n, percent) - 1, _least_common(m, percent) - 1
             rest = after if end < other_end else other_after if end > other_end else max(after, other_after)
-            common = int(np.isin(np.frombuffer(x, np.uint32), np.frombuffer(y, np.uint32)).sum())
+            common = int(np.isin(np.frombuffer(x, np.uint16), np.frombuffer(y, np.uint16)).sum())
             found.append((100 + percent) * (common + rest) >= percent * (n + m))
         return pa.array(found, pa.bool_())
     return possible
@@ -177,6 +190,35 @@ def common_elements(sets: list[np.ndarray]) -> np.ndarray:
     return common
 
 
+def one_of_each_set(sketched: DataFrame, classes: DataFrame) -> DataFrame:
+    """The rows of ``sketched`` that stand for their set in ``classes`` (digest, class)."""
+    used = sketched.where("n > 0 AND doc_id IS NOT NULL")
+    copies = used.select("doc_id", "digest").join(classes, "digest").where(F.col("doc_id") != F.col("class"))
+    # Only the rows that the bitmap holds are moved to find out whether they are copies.
+    hashed = F.xxhash64("doc_id")
+    maybe = held_in(bitmap(copies.select(hashed.alias("hash"))))(hashed)
+    return used.where(~maybe).union(used.where(maybe).join(copies, ["doc_id", "digest"], "left_anti").select(used.columns))
+
+
+def compared_together(many: DataFrame) -> DataFrame:
+    """(id, size, whole, key): groups of ``size`` sets to compare with each other, so that all who share an element meet.
+
+    ``many`` has a row (id, element, size) for each element of a set that
+    ``size`` sets share.  Sets that such elements connect form one group, named
+    by its smallest id, unless comparing each element's sets by themselves is
+    less work.
+    """
+    hubs = many.groupBy("element").agg(F.min("id").alias("b"))
+    connected = connected_components(many.join(hubs, "element").select(F.col("id").alias("a"), "b"))
+    rows = many.join(connected, many.id == connected.node).select("id", "element", "size", "component")
+    work = (rows.groupBy("component", "id").agg(F.sum("size").alias("apart"))
+            .groupBy("component").agg(F.count("*").alias("n_sets"), F.sum("apart").alias("apart")))
+    whole = F.col("n_sets") * F.col("n_sets") <= F.col("apart")
+    return (rows.join(work, "component")
+            .select("id", F.when(whole, F.col("n_sets")).otherwise(F.col("size")).alias("size"), whole.alias("whole"),
+                    F.when(whole, F.col("component")).otherwise(F.col("element")).alias("key")).distinct())
+
+
 def similar_groups(docs: DataFrame, percent: int = 90, words: int = 3) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every document of ``docs`` (doc_id, text).
 
@@ -190,7 +232,7 @@ def similar_groups(docs: DataFrame, percent: int = 90, words: int = 3) -> DataFr
     sketched = cut_lineage(first_elements(docs, counts, percent, words))
     # One document stands for all with an equal set.
     classes = sketched.where("n > 0").groupBy("digest").agg(F.min("doc_id").alias("class"))
-    chosen = sketched.join(classes, [sketched.digest == classes.digest, sketched.doc_id == classes["class"]], "left_semi")
+    chosen = one_of_each_set(sketched, classes)
     # Dealt by element once: counting reads the same columns as the join, so that Spark reuses the exchange.
     elements = (chosen.select(F.col("doc_id").alias("id"), "n", F.explode("firsts").alias("element"))
                 .repartition("element"))
@@ -202,45 +244,46 @@ def similar_groups(docs: DataFrame, percent: int = 90, words: int = 3) -> DataFr
     b = few.select("element", F.col("id").alias("b"), F.col("n").alias("n_b"))
     near_size = F.least("n_a", "n_b").cast("bigint") * 100 >= F.greatest("n_a", "n_b").cast("bigint") * percent
     pairs = cut_lineage(a.join(b, "element").where((F.col("a") < F.col("b")) & near_size).select("a", "b").distinct())
-    sides = [sketched.select(F.col("doc_id").alias(x), *(F.col(c).alias(f"{c}_{x}") for c in ("n", "tested", "last")))
+    hashed = F.xxhash64("doc_id")
+    either = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
+    paired = sketched.where(held_in(bitmap(either.select(hashed.alias("hash"))))(hashed))
+    sides = [paired.select(F.col("doc_id").alias(x), *(F.col(c).alias(f"{c}_{x}") for c in ("n", "tested", "last")))
              for x in "ab"]
     pairs = cut_lineage(pairs.join(sides[0], "a").join(sides[1], "b")
                         .where(may_link(percent)("n_a", "tested_a", "last_a", "n_b", "tested_b", "last_b"))
                         .select("a", "b").distinct())
 
-    @F.arrow_udf("binary")
-    def full_set(texts: pa.Array) -> pa.Array:
-        return pa.array([shingle_hashes(t.as_py(), words).tobytes() for t in texts], pa.binary())
-
-    needed = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).union(many.select("id")).distinct()
+    together = cut_lineage(compared_together(many))
+    needed = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).union(together.select("id")).distinct()
     # The bitmap keeps most other texts out of the join's shuffle.
-    hashed = F.xxhash64("doc_id")
-    sets = cut_lineage(docs.where(held_in(bitmap(needed.select(hashed.alias("hash"))))(hashed)).join(needed, "doc_id").dropDuplicates(["doc_id"])
-                       .select(F.col("doc_id").alias("id"), full_set("text").alias("elements")))
+    texts = cut_lineage(docs.where(held_in(bitmap(needed.select(hashed.alias("hash"))))(hashed)).join(needed, "doc_id")
+                        .dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("id"), "text"))
 
     @F.arrow_udf("boolean")
     def linked(left: pa.Array, right: pa.Array) -> pa.Array:
+        # Rows with equal texts on one side mostly follow each other.
+        elements = lru_cache(maxsize=64)(lambda text: shingle_hashes(text, words))
         found = []
         for x, y in zip(left, right):
-            x, y = np.frombuffer(x.as_py(), np.uint64), np.frombuffer(y.as_py(), np.uint64)
+            x, y = elements(x.as_py()), elements(y.as_py())
             common = len(np.intersect1d(x, y, assume_unique=True))
             found.append(100 * common >= percent * (len(x) + len(y) - common))
         return pa.array(found, pa.bool_())
 
-    links = (pairs.join(sets.alias("x"), F.col("a") == F.col("x.id")).join(sets.alias("y"), F.col("b") == F.col("y.id"))
-             .where(linked("x.elements", "y.elements")).select("a", "b"))
+    links = (pairs.join(texts.alias("x"), F.col("a") == F.col("x.id")).join(texts.alias("y"), F.col("b") == F.col("y.id"))
+             .where(linked("x.text", "y.text")).select("a", "b"))
 
     def links_in_blocks(table: pa.Table) -> pa.Table:
         ids = table.column("id").to_numpy()
-        members = [np.frombuffer(s, np.uint64) for s in table.column("elements").to_pylist()]
+        members = [shingle_hashes(text.as_py(), words) for text in table.column("text")]
         sizes = np.array([len(m) for m in members])
         common = common_elements(members).astype(np.int64)
         near = 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
         one, other = star_links(near, ids)
         return pa.table({"a": pa.array(one, pa.int64()), "b": pa.array(other, pa.int64())})
 
-    in_blocks = (in_block_pairs(many.select("id", "element", "size"), "size", BLOCK).join(sets, "id")
-                 .groupBy("element", "one", "two").applyInArrow(links_in_blocks, "a bigint, b bigint"))
+    in_blocks = (in_block_pairs(together, "size", BLOCK).join(texts, "id")
+                 .groupBy("whole", "key", "one", "two").applyInArrow(links_in_blocks, "a bigint, b bigint"))
     groups = connected_components(links.union(in_blocks))
     named = (classes.join(groups, classes["class"] == groups.node, "left")
              .select("digest", F.coalesce("component", "class").alias("component")))
